@@ -1,8 +1,16 @@
 """Join helpers that keep broadcasts bounded and match nullable keys.
 
-``join_small`` broadcasts the smaller side only after counting it against a
-row bound; above the bound it falls back to a shuffle join, where adaptive
-execution splits skewed partitions of the large side.
+Two size checks are used:
+
+* ``maybe_broadcast`` counts a side against a row bound before hinting a
+  broadcast. It is meant for base tables of fixed size (countries,
+  warehouses, departments), where the count is a trivial job;
+* every other join is a plain shuffle join. Adaptive query execution
+  measures each side after its shuffle stage and turns the join into a
+  broadcast only when the measured size is under
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a
+  sort-merge join whose skewed partitions AQE splits. This costs no extra
+  job and never re-computes an input just to count it.
 """
 
 from __future__ import annotations
@@ -32,18 +40,16 @@ def join_small(
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``big`` to a side expected to be small, broadcasting it when its size is proven.
+    """Join ``big`` to a side expected to be smaller; AQE picks broadcast from measured sizes.
 
     With ``null_safe`` the key columns match null to null (``<=>``), and the
     result keeps ``big``'s key columns.
     """
-    right = maybe_broadcast(small, max_rows)
     if not null_safe:
-        return big.join(right, list(on), how)
-    return null_safe_join(big, right, on, how)
+        return big.join(small, list(on), how)
+    return null_safe_join(big, small, on, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -26,7 +26,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costweave.operators.joins import maybe_broadcast, null_safe_join
+from costweave.operators.joins import null_safe_join
 from costweave.session import ensure_checkpoint_dir
 
 _TAG = "__tag"
@@ -78,7 +78,39 @@ def number_rows(
         stats = stats.withColumn(name, F.sum(f"__s_{name}").over(whole))
     stats = stats.drop("__cnt", *[f"__s_{name}" for name in sums])
 
-    joined = null_safe_join(tagged, maybe_broadcast(stats), [*group, _PART])
+    joined = null_safe_join(tagged, stats, [*group, _PART])
     return joined.withColumn(
         out, (F.col(_TAG) - F.col("__first") + 1 + F.col("__before")).cast("int")
     ).drop(_TAG, _PART, "__first", "__before", *[f"__v_{name}" for name in sums])
+
+
+def running_count(df: DataFrame, order: Sequence[Column], flag: Column, out: str = "before") -> DataFrame:
+    """Add ``out`` = number of earlier rows (in ``order``, a total order) where ``flag`` is true.
+
+    Same technique as :func:`number_rows` with a single group: a global
+    range-partitioned sort, per-partition totals (one row per partition) and
+    a window inside each sorted partition, so no task sees all rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.withColumn("__flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+        .orderBy(*order)
+        .withColumn(_TAG, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn(_PART, F.shiftright(F.col(_TAG), 33))
+    )
+    per_part = tagged.groupBy(_PART).agg(F.sum("__flag").alias("__part_sum"))
+    offsets = per_part.withColumn(
+        "__offset",
+        F.coalesce(
+            F.sum("__part_sum").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).drop("__part_sum")
+    inside = Window.partitionBy(_PART).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("__local", F.coalesce(F.sum("__flag").over(inside), F.lit(0)))
+    return (
+        local.join(F.broadcast(offsets), _PART)
+        .withColumn(out, (F.col("__local") + F.col("__offset")).cast("bigint"))
+        .drop(_TAG, _PART, "__flag", "__local", "__offset")
+    )

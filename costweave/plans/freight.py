@@ -152,7 +152,8 @@ def latest_headers(transfers: DataFrame) -> DataFrame:
 
 
 def _warehouse_departments(t: CostingTables) -> DataFrame:
-    return t.warehouses.select(F.col("id").alias("warehouse_id"), "department_id")
+    """Warehouse -> department map; warehouses are a fixed-size dimension, broadcast after a count."""
+    return maybe_broadcast(t.warehouses.select(F.col("id").alias("warehouse_id"), "department_id"))
 
 
 def direct_pool(t: CostingTables) -> DataFrame:
@@ -184,8 +185,8 @@ def warehouse_pool(t: CostingTables, status: int = DISPATCHED) -> DataFrame:
     goods_id, registrar_type, weight``. The transfer's own date is not
     checked; repeated goods stay separate rows.
     """
-    known = t.departments.select(F.col("id").alias("department_id"))
-    senders = join_small(_warehouse_departments(t), known, ["department_id"], "left_semi")
+    known = maybe_broadcast(t.departments.select(F.col("id").alias("department_id")))
+    senders = maybe_broadcast(_warehouse_departments(t).join(known, ["department_id"], "left_semi"))
     transfer_ids = t.transfers.select(F.col("id").alias("registrar_id")).distinct()
     valued = t.goods.filter(F.col("amount").isNotNull()).select(
         F.col("id").alias("goods_id"), F.col("amount").alias("weight")
@@ -216,11 +217,9 @@ def general_pool(t: CostingTables, loading: str = TRUCK_LOADING, home: str = HOM
     warehouse in the home country to a warehouse in a named other country.
     Names compare exactly: case and blanks matter, a null name never matches.
     """
-    countries = t.countries.select(F.col("id").alias("country_id"), F.col("name").alias("country"))
-    places = join_small(
-        t.warehouses.select(F.col("id").alias("warehouse_id"), "country_id", "department_id"),
-        countries,
-        ["country_id"],
+    countries = maybe_broadcast(t.countries.select(F.col("id").alias("country_id"), F.col("name").alias("country")))
+    places = t.warehouses.select(F.col("id").alias("warehouse_id"), "country_id", "department_id").join(
+        countries, ["country_id"]
     )
     origin = maybe_broadcast(
         places.filter(F.col("country") == home).select(
