@@ -61,9 +61,12 @@ PAIR_COLUMNS = [
 LINE_STATUS_COLUMNS = [*LINE_KEY, "amount", "month", "pool_rows", "total", "reason"]
 
 
-def _in_months(c: Column, months: tuple[dt.date, dt.date] | None) -> Column:
+def _in_months(c: Column, months) -> Column:
+    """``months`` is None (all), a ``(first, last)`` pair of month starts, or a list of month starts."""
     if months is None:
         return F.lit(True)
+    if isinstance(months, list):
+        return c.isin(*months)
     first, last = months
     return (c >= F.lit(first)) & (c <= F.lit(last))
 
