@@ -25,6 +25,7 @@ would with request-by-request processing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,10 +38,9 @@ from costweave.operators.maintenance import (
     tombstone_targets,
     unknown_tombstones,
 )
-from costweave.operators.ranking import running_count
+from costweave.operators.ranking import running_count_tagged, tag_in_order
 from costweave.operators.validation import normalize, repeated_keys
 from costweave.plans.registry import PRESET, Registry, TableSpec
-from costweave.session import ensure_checkpoint_dir
 from costweave.sources.requests import element_text_map, packets_of, parse_requests, rows_of
 
 PACKET_ORDER = ("file_name", "packet_idx")
@@ -79,25 +79,23 @@ class Validation:
 
     def __post_init__(self):
         requests = self.requests.select("file_name", "body")
-        spark = requests.sparkSession
-        if requests.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-            # A few large input files would parse in a few tasks; spread the requests first.
-            requests = requests.repartition(spark.sparkContext.defaultParallelism, "file_name")
-        # Bodies are parsed once and the packets checkpointed: later steps read the
-        # checkpoint, and plans built on it stay small.
-        ensure_checkpoint_dir(spark)
-        self.parsed = parse_requests(requests).drop("body").checkpoint(eager=True)
+        # Requests are range-partitioned by file name (which also spreads a few large
+        # input files over many parse tasks), tagged in that order, parsed once and
+        # checkpointed: later steps read the checkpoint and their plans stay small.
+        self.parsed = tag_in_order(parse_requests(requests).drop("body"), [F.col("file_name").asc()])
         self.packets = envelope_errors(packets_of(self.parsed), self.registry)
         self.rows = rows_of(self.packets.filter(F.col("error").isNull()))
         present = {r[0] for r in self.rows.select("entity").distinct().collect()}
-        self.normalized = {}
-        for spec in self.registry.specs:
-            if spec.entity in present:
-                self.normalized[spec.table] = normalize(
-                    self.rows.filter(F.col("entity") == spec.entity),
-                    spec,
-                    keep=("file_name", "packet_idx", "row_idx"),
-                ).checkpoint(eager=True)
+        specs = [s for s in self.registry.specs if s.entity in present]
+
+        def validate(spec: TableSpec) -> DataFrame:
+            rows = self.rows.filter(F.col("entity") == spec.entity)
+            return normalize(rows, spec, keep=("file_name", "packet_idx", "row_idx")).checkpoint(eager=True)
+
+        # One independent job per entity: submit them together so they share the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(specs)))) as pool:
+            done = list(pool.map(validate, specs))
+        self.normalized = {spec.table: df for spec, df in zip(specs, done)}
 
     def spec(self, table: str) -> TableSpec:
         return self.registry.by_table(table)
@@ -145,8 +143,9 @@ class Validation:
         first = fails.groupBy("file_name").agg(
             F.min("packet_idx").alias("first_fail"), F.min_by("kind", "packet_idx").alias("first_kind")
         )
-        s = self.parsed.select("file_name", "parse_ok", "items").join(first, "file_name", "left")
+        s = self.parsed.select("file_name", "parse_ok", "items", "__tag").join(first, "file_name", "left")
         return s.select(
+            "__tag",
             "file_name",
             "parse_ok",
             "items",
@@ -171,8 +170,8 @@ def load_report_of(summary: DataFrame) -> DataFrame:
 
 def with_epochs(summary: DataFrame) -> DataFrame:
     """Add ``epoch`` = 1 + number of complete requests before this one (file-name order)."""
-    counted = running_count(summary, [F.col("file_name").asc()], F.col("complete"), "complete_before")
-    return counted.withColumn("epoch", F.col("complete_before") + 1).drop("complete_before")
+    counted = running_count_tagged(summary, F.col("complete"), "complete_before")
+    return counted.withColumn("epoch", F.col("complete_before") + 1).drop("complete_before", "__tag").checkpoint(eager=True)
 
 
 def applied_rows(v: Validation, summary: DataFrame, table: str) -> DataFrame:
@@ -259,27 +258,41 @@ def ingest(
     rejected = unknown_tombstones(consumed.select("object_id", "name_metadata", "epoch"), registry)
     queue_final = remaining.groupBy("object_id", "name_metadata").agg(F.max("created_at").alias("created_at"))
 
-    tables, removed, added = {}, {}, {}
+    deletions = deletions.checkpoint(eager=True)
     names = [t for t in dict.fromkeys([*stored, *batches]) if t != QUEUE]
-    for table in names:
+
+    def settle(table: str) -> DataFrame:
+        """Every stored and new row of one table, flagged as replaced, deleted or kept."""
         spec = registry.by_table(table)
         base = _conform(stored[table], spec) if table in stored else _empty(spark, spec)
         base = base.withColumn("__epoch", F.lit(0).cast("bigint"))
         if table in batches:
             batch = _conform(batches[table], spec, ("epoch",)).withColumnRenamed("epoch", "__epoch")
-            scopes = batch.select(*spec.scope_columns).distinct()
-            replaced = base.join(scopes, list(spec.scope_columns), "left_semi")
-            kept = base.join(scopes, list(spec.scope_columns), "left_anti")
-            cand = kept.unionByName(batch)
+            scopes = batch.select(*spec.scope_columns).distinct().withColumn("__named", F.lit(True))
+            base = base.join(scopes, list(spec.scope_columns), "left").select(
+                *base.columns, F.coalesce(F.col("__named"), F.lit(False)).alias("__replaced")
+            )
+            rows = base.unionByName(batch.withColumn("__replaced", F.lit(False)))
         else:
-            replaced = base.limit(0)
-            cand = base
-        cand = _flag_deleted(cand, deletions, table, delete_columns(registry, table))
-        tables[table] = cand.filter(~F.col("__deleted")).drop("__epoch", "__deleted")
-        removed[table] = replaced.drop("__epoch").unionByName(
-            cand.filter(F.col("__deleted") & (F.col("__epoch") == 0)).drop("__epoch", "__deleted")
-        )
-        added[table] = cand.filter(~F.col("__deleted") & (F.col("__epoch") > 0)).drop("__epoch", "__deleted")
+            rows = base.withColumn("__replaced", F.lit(False))
+        cols = delete_columns(registry, table)
+        if cols and apply_tombstones:
+            rows = _flag_deleted(rows, deletions, table, cols)
+        else:
+            rows = rows.withColumn("__deleted", F.lit(False))
+        return rows.checkpoint(eager=True)
+
+    # One independent job per table, submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        settled = dict(zip(names, pool.map(settle, names)))
+
+    tables, removed, added = {}, {}, {}
+    for table, rows in settled.items():
+        gone = F.col("__replaced") | F.col("__deleted")
+        helper = ["__epoch", "__replaced", "__deleted"]
+        tables[table] = rows.filter(~gone).drop(*helper)
+        removed[table] = rows.filter(gone & (F.col("__epoch") == 0)).drop(*helper)
+        added[table] = rows.filter(~gone & (F.col("__epoch") > 0)).drop(*helper)
     tables[QUEUE] = queue_final
     removed[QUEUE] = stored_queue.join(queue_final.select("object_id", "name_metadata"), ["object_id", "name_metadata"], "left_anti")
     added[QUEUE] = queue_final.join(stored_queue.select("object_id", "name_metadata"), ["object_id", "name_metadata"], "left_anti")
