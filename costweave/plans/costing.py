@@ -71,6 +71,36 @@ def _in_months(c: Column, months) -> Column:
     return (c >= F.lit(first)) & (c <= F.lit(last))
 
 
+def _date_window(months) -> Column | None:
+    """A pushable ``first <= date < month after last`` predicate for a month restriction."""
+    if months is None:
+        return None
+    first, last = (min(months), max(months)) if isinstance(months, list) else months
+    upper = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
+    return (F.col("date") >= F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")) & (
+        F.col("date") < F.lit(f"{upper.isoformat()} 00:00:00").cast("timestamp_ntz")
+    )
+
+
+def _restricted(t: CostingTables, months) -> CostingTables:
+    """Registers and goods movements cut to the months' date range before any work (pushed to the scan)."""
+    window = _date_window(months)
+    if window is None:
+        return t
+    return CostingTables(
+        direct=t.direct.filter(window),
+        warehouse=t.warehouse.filter(window),
+        general=t.general.filter(window),
+        transfers=t.transfers,
+        links=t.links,
+        locations=t.locations.filter(window),
+        goods=t.goods,
+        warehouses=t.warehouses,
+        departments=t.departments,
+        countries=t.countries,
+    )
+
+
 def _reason(amount: Column, pool_rows: Column, total: Column, null_depts: Column) -> Column:
     return (
         F.when(amount.isNull(), F.lit("null_amount"))
@@ -190,6 +220,7 @@ def rule_outcomes(
     months: tuple[dt.date, dt.date] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Line status (with reject reason) and pairs of the chosen rules, for lines in ``months``."""
+    t = _restricted(t, months)
     lines = expense_lines(t).filter(_in_months(F.col("month"), months))
     statuses, pairs = [], []
     for rule in rules:
