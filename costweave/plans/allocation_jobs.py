@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.operators.allocation import distribute_residual, prorata_shares, signed_order
-from costweave.operators.joins import join_small
-from costweave.plans.costing import (
-    PRECISION,
-    allocate_pairs,
-    allocate_rules,
-    roll_up,
-)
+from costweave.operators.joins import join_small, null_safe_join
+from costweave.plans.costing import PRECISION, allocate_rules, period_months, roll_up, rule_outcomes
 from costweave.plans.freight import (
     DIRECT,
     GENERAL,
@@ -136,8 +131,6 @@ def mart_rollup(spark: SparkSession, root: str) -> DataFrame:
 def allocation_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every expense line the three rules cannot allocate, with the first reason."""
     t = CostingTables.read(spark, root)
-    from costweave.plans.costing import rule_outcomes
-
     status, _ = rule_outcomes(t)
     return status.filter(F.col("reason").isNotNull()).select(*LINE_KEY, "amount", "reason")
 
@@ -150,8 +143,6 @@ def allocation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.sum("allocated").cast("decimal(18,4)").alias("allocated"),
         F.count(F.lit(1)).alias("recipients"),
     )
-    from costweave.operators.joins import null_safe_join
-
     joined = null_safe_join(status.select(*LINE_KEY, F.col("amount").alias("expense"), "reason"), per_line, LINE_KEY, "left")
     return joined.select(
         *LINE_KEY,
@@ -167,8 +158,6 @@ def allocation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def recalculated_mart(spark: SparkSession, root: str, period=FULL_PERIOD) -> DataFrame:
     """The fresh mart rows of every month the period touches (no writes)."""
-    from costweave.plans.costing import period_months
-
     t = CostingTables.read(spark, root)
     allocated, _ = allocate_rules(t, months=period_months(*period))
     return roll_up(allocated).select(*ALLOCATION_COLUMNS)
@@ -178,7 +167,6 @@ __all__ = [
     "allocate_direct",
     "allocate_general",
     "allocate_general_line_basis",
-    "allocate_pairs",
     "allocate_warehouse",
     "allocate_warehouse_line_basis",
     "allocation_reconciliation",

@@ -122,13 +122,6 @@ def apply_packets(spark: SparkSession, root: str) -> DataFrame:
     return last.select("transfer_id", "goods_id", "file_name", "packet_idx")
 
 
-def replace_scope_query(spark: SparkSession, root: str) -> DataFrame:
-    """Stored transfer goods lists with every transfer named by the batch replaced as a whole."""
-    batch = apply_packets(spark, root).select("transfer_id", "goods_id")
-    stored = read_table(spark, root, "doc_link_goods_transfers").select("transfer_id", "goods_id")
-    return replace_scope(stored, batch, ["transfer_id"])
-
-
 def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Goods upserted by id from the change packets; a re-sent item replaces the whole stored row."""
     rows = _applied(spark, root, "ref_goods")
@@ -170,12 +163,6 @@ def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
     return table_counts(ingest_outcome(spark, root).tables)
 
 
-def bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of every table loaded from empty by all change requests; tombstones stay queued."""
-    out = ingest_outcome(spark, root, apply_tombstones=False, stored=False)
-    return table_counts({k: v for k, v in out.tables.items()}).filter(F.col("row_count") > 0)
-
-
 def affected_months(spark: SparkSession, root: str) -> DataFrame:
     """Months of transfers and expense registers touched by the change requests (old and new dates)."""
     return affected_months_of(ingest_outcome(spark, root))
@@ -208,42 +195,16 @@ def tombstone_delete(spark: SparkSession, root: str) -> DataFrame:
     return applied.unionByName(rejected)
 
 
-CASCADE_TABLES = ("doc_transfers", "doc_link_goods_transfers", "reg_goods_location", "reg_direct_expenses", "ref_goods")
-
-
-def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Table sizes before and after applying every queued tombstone with its one-level cascades."""
-    from costweave.operators.maintenance import delete_columns, delete_matching
-
-    stones = _tombstones(spark, root)
-    deletions = tombstone_targets(stones, PRESET, CASCADE_TABLES)
-    parts = []
-    for table in CASCADE_TABLES:
-        df = read_table(spark, root, table)
-        after = delete_matching(df, deletions, table, delete_columns(PRESET, table))
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("rows_before")).select(F.lit(table).alias("table_name"), "rows_before")
-            .join(after.agg(F.count(F.lit(1)).alias("rows_after")).select(F.lit(table).alias("table_name"), "rows_after"), "table_name")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 __all__ = [
     "accept_prefix",
     "affected_months",
     "apply_packets",
-    "bulk_load",
-    "cascade_delete",
     "ingest_requests",
     "load_report",
     "normalize_rows",
     "packets_rejected",
     "packets_route",
     "packets_unnest",
-    "replace_scope_query",
     "resent_requests",
     "rows_rejected",
     "tombstone_delete",

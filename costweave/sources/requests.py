@@ -26,10 +26,11 @@ def _key_path(key: str) -> str:
 def read_change_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.json`` file directly inside ``folder`` as one request: ``file_name, body, received_at``.
 
-    The glob is part of the path so that sub-folders are not scanned. Each
-    file is read whole by one task; parallelism comes from the number of files.
+    The glob is part of the path so that sub-folders are not scanned; files
+    that cannot be read are skipped. Each file is read whole by one task;
+    parallelism comes from the number of files.
     """
-    raw = spark.read.text(f"{folder.rstrip('/')}/*.json", wholetext=True)
+    raw = spark.read.option("ignoreCorruptFiles", "true").text(f"{folder.rstrip('/')}/*.json", wholetext=True)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("body"),

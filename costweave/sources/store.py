@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.functions.months import month_start
-from costweave.plans.registry import TableSpec
+from costweave.plans.registry import PRESET, Registry, TableSpec
 
 BUCKETS = 64
 
@@ -91,3 +91,19 @@ def write_changed(final: DataFrame, changed: DataFrame, store: str, spec: TableS
         if value not in present:
             label = value.isoformat() if hasattr(value, "isoformat") else str(value)
             empty.write.mode("overwrite").parquet(os.path.join(path, f"{part}={label}"))
+
+
+def init_store(store: str, frames: dict[str, DataFrame], registry: Registry = PRESET) -> None:
+    """Write starting tables into a store in its partitioned layout."""
+    for name, df in frames.items():
+        write_full(df, store, registry.by_table(name))
+
+
+def read_store(spark: SparkSession, store: str, registry: Registry = PRESET) -> dict[str, DataFrame]:
+    """Every table of ``registry`` present in the store."""
+    out = {}
+    for spec in registry.specs:
+        df = read_store_table(spark, store, spec)
+        if df is not None:
+            out[spec.table] = df
+    return out
