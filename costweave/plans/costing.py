@@ -128,14 +128,15 @@ def _finish_lines(lines: DataFrame) -> DataFrame:
 
 def direct_rule(t: CostingTables, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Line status and allocatable pairs of direct expenses (denominator: the line)."""
-    pool = direct_pool(t)
+    mine = lines.filter(F.col("type_expense") == DIRECT)
+    pool = direct_pool(t, mine.select(F.col("goods_doc_id").alias("transfer_id")))
     stats = pool.groupBy(F.col("transfer_id").alias("goods_doc_id")).agg(
         F.count(F.lit(1)).alias("pool_rows"),
         F.sum("weight").alias("pool_weight"),
         F.count(F.when(F.col("department_id").isNull(), 1)).alias("null_depts"),
     )
     status = _finish_lines(
-        join_small(lines.filter(F.col("type_expense") == DIRECT), stats, ["goods_doc_id"], "left")
+        join_small(mine, stats, ["goods_doc_id"], "left")
         .withColumn("total", F.col("pool_weight").cast("decimal(38,4)"))
     )
     valid = status.filter(F.col("reason").isNull()).select(*LINE_KEY, "amount", "total")

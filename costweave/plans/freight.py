@@ -156,24 +156,28 @@ def _warehouse_departments(t: CostingTables) -> DataFrame:
     return maybe_broadcast(t.warehouses.select(F.col("id").alias("warehouse_id"), "department_id"))
 
 
-def direct_pool(t: CostingTables) -> DataFrame:
+def direct_pool(t: CostingTables, transfer_ids: DataFrame | None = None) -> DataFrame:
     """Valued goods carried by each transfer: ``transfer_id, goods_id, weight, department_id``.
 
     The department is the sending warehouse's (null when the warehouse has
-    none). Unknown goods, transfers and warehouses drop the row.
+    none). Unknown goods, transfers and warehouses drop the row. With
+    ``transfer_ids`` (a ``transfer_id`` column) only those transfers' goods
+    lists are read, so a one-month refresh joins one month's worth of goods.
     """
-    headers = latest_headers(t.transfers).select(
+    links = t.links.select("transfer_id", "goods_id")
+    transfers = t.transfers
+    if transfer_ids is not None:
+        wanted = transfer_ids.select("transfer_id").distinct()
+        links = links.join(wanted, "transfer_id", "left_semi")
+        transfers = transfers.join(wanted.withColumnRenamed("transfer_id", "id"), "id", "left_semi")
+    headers = latest_headers(transfers).select(
         F.col("id").alias("transfer_id"), F.col("out_warehouse_id").alias("warehouse_id")
     )
     senders = join_small(headers, _warehouse_departments(t), ["warehouse_id"]).drop("warehouse_id")
     valued = t.goods.filter(F.col("amount").isNotNull()).select(
         F.col("id").alias("goods_id"), F.col("amount").alias("weight")
     )
-    return (
-        t.links.select("transfer_id", "goods_id")
-        .join(valued, "goods_id")
-        .join(senders, "transfer_id")
-    )
+    return links.join(valued, "goods_id").join(senders, "transfer_id")
 
 
 def warehouse_pool(t: CostingTables, status: int = DISPATCHED) -> DataFrame:
