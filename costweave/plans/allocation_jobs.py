@@ -135,6 +135,24 @@ def allocation_rejects(spark: SparkSession, root: str) -> DataFrame:
     return status.filter(F.col("reason").isNotNull()).select(*LINE_KEY, "amount", "reason")
 
 
+def unallocated_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Expense that reaches no goods, per month, expense type and reason: lines and their amount.
+
+    Tells a data team why money stays unallocated (no recipients, zero
+    weight, missing department or amount) and where to fix the source data.
+    """
+    t = CostingTables.read(spark, root)
+    status, _ = rule_outcomes(t)
+    return (
+        status.filter(F.col("reason").isNotNull())
+        .groupBy("month", "type_expense", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,4)").alias("amount"),
+        )
+    )
+
+
 def allocation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per line: expense, allocated total, recipients and status ('balanced' or 'rejected')."""
     t = CostingTables.read(spark, root)
@@ -179,4 +197,5 @@ __all__ = [
     "pool_warehouse",
     "prorata_shares_query",
     "recalculated_mart",
+    "unallocated_by_reason",
 ]

@@ -223,6 +223,10 @@ REJECTED_LINES_SQL = _BASE_REGISTRAR + """
 SELECT type_expense, registrar_id, cost_category_id, goods_doc_id, date, amount, reason
 FROM status WHERE reason IS NOT NULL"""
 
+UNALLOCATED_BY_REASON_SQL = _BASE_REGISTRAR + """
+SELECT month, type_expense, reason, count(*) AS lines, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,4)) AS amount
+FROM status WHERE reason IS NOT NULL GROUP BY month, type_expense, reason"""
+
 RECONCILIATION_SQL = _BASE_REGISTRAR + """,
 per_line AS (
     SELECT type_expense, registrar_id, cost_category_id, goods_doc_id, date,
