@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costweave.plans.registry import Registry
+from costweave.specs import Registry
 
 
 def latest_per_scope(batch: DataFrame, scope: Sequence[str], order: Sequence[str]) -> DataFrame:

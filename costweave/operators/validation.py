@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costweave.plans.registry import Field, TableSpec
+from costweave.specs import Field, TableSpec
 from costweave.sources.requests import element_fields
 
 _BLANK = r"(?U)^\s*$"

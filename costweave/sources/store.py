@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.functions.months import month_start
-from costweave.plans.registry import PRESET, Registry, TableSpec
+from costweave.specs import Registry, TableSpec
 
 BUCKETS = 64
 
@@ -93,14 +93,22 @@ def write_changed(final: DataFrame, changed: DataFrame, store: str, spec: TableS
             empty.write.mode("overwrite").parquet(os.path.join(path, f"{part}={label}"))
 
 
-def init_store(store: str, frames: dict[str, DataFrame], registry: Registry = PRESET) -> None:
-    """Write starting tables into a store in its partitioned layout."""
+def _preset() -> Registry:
+    from costweave.plans.registry import PRESET
+
+    return PRESET
+
+
+def init_store(store: str, frames: dict[str, DataFrame], registry: Registry | None = None) -> None:
+    """Write starting tables into a store in its partitioned layout (the freight preset by default)."""
+    registry = registry or _preset()
     for name, df in frames.items():
         write_full(df, store, registry.by_table(name))
 
 
-def read_store(spark: SparkSession, store: str, registry: Registry = PRESET) -> dict[str, DataFrame]:
-    """Every table of ``registry`` present in the store."""
+def read_store(spark: SparkSession, store: str, registry: Registry | None = None) -> dict[str, DataFrame]:
+    """Every table of ``registry`` (the freight preset by default) present in the store."""
+    registry = registry or _preset()
     out = {}
     for spec in registry.specs:
         df = read_store_table(spark, store, spec)
