@@ -72,7 +72,10 @@ def ingest_custom_entity(spark: SparkSession, root: str) -> DataFrame:
     requests = read_table(spark, root, "change_requests")
     loaded_at = requests.agg(F.max("received_at")).first()[0]
     out = ingest(requests, {}, loaded_at, registry, apply_tombstones=False)
-    return out.tables["doc_new_kind"]
+    table = NEW_DOCUMENT_KIND.table
+    if table not in out.tables:
+        return spark.createDataFrame([], NEW_DOCUMENT_KIND.schema())
+    return out.tables[table]
 
 
 #: ``ref_goods`` after a spec change: weight becomes money-typed and a new column appears.
