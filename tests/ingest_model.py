@@ -2,7 +2,7 @@
 
 It follows the rules literally (parse, validate each packet, apply the
 valid prefix, replace scopes, drain the tombstone queue after each complete
-request) and serves as the brute-force reference for the one-pass Spark
+request) and serves as the brute-force check of the one-pass Spark
 plan in ``costweave.plans.ingest``.
 """
 
