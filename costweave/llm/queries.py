@@ -6,13 +6,52 @@ Each function takes ``(spark, folder)``, reads whole tables, and returns one row
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.llm import decontamination, line_dedup
+from costweave.llm import decontamination, line_dedup, packing, token_counts, token_files
+from costweave.session import scratch_path
 from costweave.sources.tables import read_table
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The content of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and byte-level BPE tokens of each document, and whether it exceeds 1024 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 1024).alias("over_limit"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id files, read them back, and give each document's place and checksum."""
+    path = scratch_path(spark, "token-ids")
+    docs = read_table(spark, folder, "documents")
+    token_files.write_tokens(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces packed into training sequences of at most 4096 tokens."""
+    return pack_texts(read_table(spark, folder, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Token pieces of ``docs`` and their places in sequences of at most 4096 tokens."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie inside benchmark passages, and of which items."""
     hits = decontamination.benchmark_hits(
