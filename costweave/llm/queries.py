@@ -9,13 +9,26 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.llm import decontamination, line_dedup, packing, token_counts, token_files
+from costweave.llm import (
+    article_text,
+    decontamination,
+    fuzzy_fingerprints,
+    language_id,
+    line_dedup,
+    packing,
+    quality_vote,
+    token_counts,
+    token_files,
+)
 from costweave.session import scratch_path
 from costweave.sources.tables import read_table
 
+#: A document is of good quality from this score on.
+KEEP_SCORE = 0.7
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -74,3 +87,34 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def fingerprints_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy fingerprints of each document and its edited text, and how alike they and the next document are."""
+    return fuzzy_fingerprints.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def id_remainder(parts: int) -> Column:
+    """Deals documents into ``parts`` by a checksum of their id, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of those that state one."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", id_remainder(5) == 0)
+    model = language_id.train(docs.where(~F.col("held_out")))
+    return language_id.predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (id_remainder(4) == 2).alias("held_out"))
+    labels = read_table(spark, folder, "labels").where(id_remainder(4) != 2)
+    scored = quality_vote.score_quality(docs, quality_vote.train(docs, labels))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = article_text.extract_articles(read_table(spark, folder, "pages"), article_text.train())
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
