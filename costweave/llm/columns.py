@@ -1,10 +1,12 @@
-"""Column expressions that several text operators share."""
+"""Column expressions and joins that several text operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tables of ids are broadcast up to this many rows; beyond, both sides of a join are shuffled.
+BROADCAST_ROWS = 4_000_000
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -20,3 +22,15 @@ def lower_ascii(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """A 64-bit hash of a text; with the document id it tells apart rows that share an id."""
     return F.xxhash64(text)
+
+
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a checkpointed table of ids for broadcast if its row count is within ``BROADCAST_ROWS``."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def without(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``removed`` names by ``doc_id`` and ``text_key``."""
+    gone = removed.select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_key")).checkpoint()
+    same = docs[doc_id].eqNullSafe(F.col("_gone")) & (text_key(docs[text]) == F.col("_gone_key"))
+    return docs.join(broadcast_if_small(gone), same, "left_anti")

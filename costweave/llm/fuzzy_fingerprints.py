@@ -20,28 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costweave.llm.batches import map_texts
+from costweave.llm.hashing import PieceHasher
 
 MAX_BOUNDARIES = 128
 SIGNATURES = 3
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _ROLLS = [np.uint32(pow(0x01000193, i, 1 << 32)) for i in range(7)]
-_POWER = 0x100000001B3
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _PAIRS = """doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string,
 near_edited double, near_next double"""
 
 
 class Fingerprinter:
-    """Makes fingerprints; keeps the powers that piece hashes need."""
+    """Makes fingerprints."""
 
     def __init__(self) -> None:
-        self._grow(1 << 16)
-
-    def _grow(self, size: int) -> None:
-        step = np.full(size, _POWER, np.uint64)
-        back = np.full(size, pow(_POWER, -1, 1 << 64), np.uint64)
-        step[0] = back[0] = 1
-        self._powers, self._inverse = np.cumprod(step), np.cumprod(back)
+        self._hasher = PieceHasher()
 
     def _boundary_strength(self, data: np.ndarray) -> np.ndarray:
         """For each byte, a mixed hash of it and the six before it."""
@@ -57,10 +50,7 @@ class Fingerprinter:
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
         if not len(data):
             return ""
-        if len(data) > len(self._powers):
-            self._grow(2 * len(data))
-        strength = self._boundary_strength(data)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * self._powers[: len(data)])])
+        strength, sums = self._boundary_strength(data), self._hasher.sums(data)
         level, ends = 0, np.arange(1, len(data) + 1)
         while len(ends) > MAX_BOUNDARIES:
             level += 1
@@ -69,9 +59,8 @@ class Fingerprinter:
         for size in range(level, level + SIGNATURES):
             ends = ends[strength[ends - 1] & np.uint32((1 << size) - 1) == 0]
             cuts = np.unique(np.concatenate([[0], ends, [len(data)]]))
-            pieces = (sums[cuts[1:]] - sums[cuts[:-1]]) * self._inverse[cuts[:-1]] * _MIX
-            pieces ^= pieces >> np.uint64(29)
-            signatures.append(_ALPHABET[pieces * _MIX >> np.uint64(58)].tobytes().decode())
+            pieces = self._hasher.pieces(sums, cuts[:-1], cuts[1:])
+            signatures.append(_ALPHABET[pieces >> np.uint64(58)].tobytes().decode())
         return f"{level}:{':'.join(signatures)}"
 
 

@@ -20,6 +20,7 @@ from costweave.llm import (
     line_dedup,
     packing,
     quality_vote,
+    set_similarity,
     token_counts,
     token_files,
 )
@@ -106,11 +107,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn from: those of three quarters of the documents."""
+    return read_table(spark, folder, "labels").where(id_remainder(4) != 2)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (id_remainder(4) == 2).alias("held_out"))
-    labels = read_table(spark, folder, "labels").where(id_remainder(4) != 2)
-    scored = quality_vote.score_quality(docs, quality_vote.train(docs, labels))
+    scored = quality_vote.score_quality(docs, quality_vote.train(docs, training_labels(spark, folder)))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
@@ -118,3 +123,9 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of each web page."""
     pages = article_text.extract_articles(read_table(spark, folder, "pages"), article_text.train())
     return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document: 90 per cent of its runs of three words in common."""
+    docs = read_table(spark, folder, "documents")
+    return set_similarity.similarity_classes(docs, size=3, percent=90).drop("text_key")
