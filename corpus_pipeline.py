@@ -1,16 +1,57 @@
 """Clean a text corpus and pack it for training.
 
-The stages run in order; each works on what its predecessor kept, written as Parquet in between.
+The stages run in order; each works on what its predecessor kept, written as Parquet in between. A stage takes
+``(spark, docs, sf_dir)``; all but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from costweave.llm import decontamination, line_dedup, quality_vote, queries, set_similarity
+from costweave.llm.columns import without
 from costweave.session import scratch_path
-from costweave.sources.tables import table_path
+from costweave.sources.tables import read_table, table_path
 
-STAGES = []
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose quality score, learned from the labelled ones, is below the limit."""
+    model = quality_vote.train(docs, queries.training_labels(spark, sf_dir))
+    return quality_vote.score_quality(docs, model).where(F.col("score") >= queries.KEEP_SCORE).drop("score")
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop lines that an earlier document has; a document stays even if no line of it does."""
+    kept = line_dedup.keep_lines(docs, line_dedup.keep_bitmaps(docs))
+    length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    return kept.withColumn("n_chars", length.cast("bigint")).select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents linked by 80 per cent common runs of five words, keep the one with the smallest id."""
+    classes = set_similarity.similarity_classes(docs, size=5, percent=80)
+    return without(docs, classes.where("doc_id != component_id"))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents of which at least a twentieth are benchmark passages."""
+    hits = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
+    return without(docs, hits.where(decontamination.is_contaminated()))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the documents' tokens into pieces and place them in training sequences."""
+    return queries.pack_texts(docs)
+
+
+STAGES = [
+    ("quality", keep_good_quality),
+    ("lines", drop_repeated_lines),
+    ("near_duplicates", keep_one_of_near_duplicates),
+    ("decontamination", drop_contaminated),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
