@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costweave.llm.batches import map_texts, with_longs
-from costweave.llm.word_tokens import WordEncoder
+from costweave.llm.word_tokens import shared_encoder
 from costweave.session import ensure_checkpoint_dir
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -144,7 +144,7 @@ def token_pieces(
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def make():
-        encoder = WordEncoder(source.value)
+        encoder = shared_encoder(source.value)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []

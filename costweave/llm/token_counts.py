@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from costweave.llm.batches import map_texts, with_longs
+from costweave.llm.byte_alphabet import BYTE_LETTERS
 from costweave.llm.pretokens import Splitter
 
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,13 +35,6 @@ MAX_ENTRIES = 400_000
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable characters that stand for bytes in byte-level vocabularies."""
-    plain = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Transducer:
     """Byte by byte, how many more (or fewer) tokens the text read so far has."""
 
@@ -123,7 +117,7 @@ class TokenCounter(dict):
     def __init__(self, tokenizer_json: str, chunk_chars: int = CHUNK_CHARS) -> None:
         super().__init__()
         spec = json.loads(tokenizer_json)
-        code = byte_alphabet()
+        code = {chr(letter): byte for byte, letter in BYTE_LETTERS.items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self._machine = Transducer([tuple(bytes(code[c] for c in side) for side in pair) for pair in pairs])
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
@@ -184,6 +178,12 @@ class TokenCounter(dict):
         return sum(map(self._section, sections)) + len(sections) - 1
 
 
+@lru_cache(maxsize=2)
+def shared_counter(tokenizer_json: str) -> TokenCounter:
+    """One counter for all tasks that a Python worker runs, so that its states are compiled once per worker."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", out: str = "n_tokens") -> DataFrame:
     """``docs`` with ``out``, the number of tokens of each whole text.
 
@@ -194,7 +194,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", out:
     rows = docs.select(*names)
 
     def make():
-        counter = TokenCounter(source.value)
+        counter = shared_counter(source.value)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts = [counter.tokens(t) for t in batch.column(text).to_pylist()]

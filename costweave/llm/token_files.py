@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costweave.llm.batches import map_texts
-from costweave.llm.word_tokens import WordEncoder
+from costweave.llm.word_tokens import shared_encoder
 
 BLOCK_IDS = 1 << 15
 _SEGMENT = """part int, at bigint, first_doc bigint, last_doc bigint, n_ids bigint,
@@ -61,7 +61,7 @@ def write_tokens(
     )
 
     def make():
-        encoder, at = WordEncoder(source.value), 0
+        encoder, at = shared_encoder(source.value), 0
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             nonlocal at

@@ -1,54 +1,59 @@
 """Token ids of whole texts, encoding each distinct word once.
 
 For tokenizers that drop white space and encode words on their own, the ids of a text are its words' ids in a row.
-Words are normalised and split here, looked up in a bounded table, and only unknown ones go to the ``tokenizers``
-library. Texts outside the Latin blocks, or with special tokens inside, go to the library whole, so the ids are always
+Words are normalised and split here, looked up in a bounded table, and only unknown ones go through the library's BPE
+model. Texts outside the Latin blocks, or with special tokens inside, go to the library whole, so the ids are always
 the library's.
 """
 
 from __future__ import annotations
 
 import json
-import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from costweave.llm.byte_alphabet import BYTE_LETTERS
 from costweave.llm.pretokens import Splitter, is_latin
 
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 #: The one Latin letter whose lower case is two characters.
 _DOTTED_I = "İ"
 
 
-class WordEncoder:
-    """Encodes texts as the library does with ``add_special_tokens=False``."""
+class WordEncoder(dict):
+    """Encodes texts as the library does with ``add_special_tokens=False``; as a dict it remembers words' ids."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         spec = json.loads(tokenizer_json)
         self._library = Tokenizer.from_str(tokenizer_json)
+        self._model = self._library.model
         split, level = spec["pre_tokenizer"]["pretokenizers"]
         kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
         if kinds != ["NFC", "Replace", "Lowercase"] or not split["invert"] or level["use_regex"]:
             raise ValueError("the tokenizer must lower-case texts, drop white space and encode words on their own")
         self._split = Splitter(split["pattern"]["Regex"])
         self._special = [t["content"] for t in spec["added_tokens"]]
-        self._ids: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > MAX_WORDS:
+            self.clear()
+        letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = self[word] = np.array([t.id for t in self._model.tokenize(letters)], dtype="<u4").tobytes()
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return np.zeros(0, dtype="<u4")
         if not is_latin(text) or _DOTTED_I in text or any(s in text for s in self._special):
-            return self._whole(text)
-        words = self._split(text.lower())
-        if len(self._ids) > MAX_WORDS:
-            self._ids.clear()
-        if new := list(set(words).difference(self._ids)):
-            found = self._library.encode_batch(new, add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
-        return np.frombuffer(b"".join(map(self._ids.__getitem__, words)), dtype="<u4")
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, self._split(text.lower()))), dtype="<u4")
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that words are encoded once per worker."""
+    return WordEncoder(tokenizer_json)
