@@ -138,7 +138,11 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text", min_seen: int
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the language's share of the likelihood over all languages."""
+    """``docs`` with ``lang_pred`` and ``score``, in place of any columns of these names.
+
+    The score is the language's share of the likelihood over all languages.
+    """
+    docs = docs.drop("lang_pred", "score")
     shared, fold = docs.sparkSession.sparkContext.broadcast(tuple(model)), fold_bytes()
     names = docs.columns
     lettered = docs.withColumn("_lettered", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))

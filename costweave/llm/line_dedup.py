@@ -22,6 +22,8 @@ from costweave.session import ensure_checkpoint_dir
 _BLANKS = " \t\n\x0b\x0c\r"
 _LAST = 2**63 - 1
 _HASH = ["_h1", "_h2"]
+#: Names that the bitmaps' columns have beside a document's own columns.
+_MARKS = ["__line_doc", "__line_text", "__line_keep", "__line_dropped"]
 
 
 def _lines(text: Column) -> Column:
@@ -86,21 +88,19 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text
 
     A document that loses nothing keeps its text as it is, null included.
     """
-    marks = bitmaps.select("_doc", "_text", F.col("keep").alias("_keep"), F.col("n_dropped").alias("_n_dropped"))
-    keyed = docs.withColumn("_doc", F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST))).withColumn(
-        "_text", text_key(F.col(text))
-    )
-    marked = keyed.join(marks, ["_doc", "_text"], "left")
+    marks = bitmaps.toDF(*_MARKS)
+    own = F.coalesce(docs[doc_id].cast("bigint"), F.lit(_LAST))
+    marked = docs.join(marks, (own == marks[_MARKS[0]]) & (text_key(docs[text]) == marks[_MARKS[1]]), "left")
     lines = _lines(F.col(text))
 
     def kept(line: Column, i: Column) -> Column:
-        word = F.coalesce(F.try_element_at("_keep", (i / 64).cast("int")), F.lit(-1).cast("bigint"))
+        word = F.coalesce(F.try_element_at(_MARKS[2], (i / 64).cast("int")), F.lit(-1).cast("bigint"))
         return F.call_function("getbit", word, (i % 64).cast("int")) == 1
 
     return marked.withColumns(
         {
             "n_lines": F.size(lines).cast("bigint"),
-            "n_dropped": F.coalesce("_n_dropped", F.lit(0)).cast("bigint"),
-            text: F.when(F.col("_keep").isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, kept), "\n")),
+            "n_dropped": F.coalesce(_MARKS[3], F.lit(0)).cast("bigint"),
+            text: F.when(F.col(_MARKS[2]).isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, kept), "\n")),
         }
-    ).drop("_doc", "_text", "_keep", "_n_dropped")
+    ).drop(*_MARKS)

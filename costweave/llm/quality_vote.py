@@ -137,8 +137,11 @@ def train(
     return fit(terms, np.array([r[1] for r in known], np.float32))
 
 
-def score_quality(docs: DataFrame, model: VoteModel, text: str = "text", block: int = 256) -> DataFrame:
-    """``docs`` with ``score``: the weighted share of neighbours labelled 1."""
+def score_quality(
+    docs: DataFrame, model: VoteModel, text: str = "text", out: str = "score", block: int = 256
+) -> DataFrame:
+    """``docs`` with ``out``, in place of any column of that name: the weighted share of neighbours labelled 1."""
+    docs = docs.drop(out)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     names = docs.columns
 
@@ -149,9 +152,9 @@ def score_quality(docs: DataFrame, model: VoteModel, text: str = "text", block:
             texts, scores = batch.column(text).to_pylist(), []
             for start in range(0, len(texts), block):
                 scores.append(vote(frozen, np.stack([term_vector(t) for t in texts[start : start + block]])))
-            out = pa.array(np.concatenate(scores).clip(0, 1), pa.float64())
-            return pa.RecordBatch.from_arrays([*batch.columns, out], names=[*names, "score"])
+            found = pa.array(np.concatenate(scores).clip(0, 1), pa.float64())
+            return pa.RecordBatch.from_arrays([*batch.columns, found], names=[*names, out])
 
         return apply
 
-    return map_texts(docs, text, make, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return map_texts(docs, text, make, StructType([*docs.schema.fields, StructField(out, DoubleType())]))
