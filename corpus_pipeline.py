@@ -18,7 +18,8 @@ from costweave.sources.tables import read_table, table_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score, learned from the labelled ones, is below the limit."""
     model = quality_vote.train(docs, queries.training_labels(spark, sf_dir))
-    return quality_vote.score_quality(docs, model).where(F.col("score") >= queries.KEEP_SCORE).drop("score")
+    scored = quality_vote.score_quality(docs, model, out="__quality")
+    return scored.where(F.col("__quality") >= queries.KEEP_SCORE).drop("__quality")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
