@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from costweave.specs import Field, TableSpec
 from costweave.sources.requests import element_fields
 
-_BLANK = r"(?U)^\s*$"
-_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-_MONEY = r"^[+-]?(0|0*[1-9]\d{0,13})(\.\d{0,4}0*)?$"
-_DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_WHOLE = r"^[+-]?\d+$"
-_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_BLANK = r"(?U)^\s*\z"
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+#: A number without exponent that has a digit other than 0 after the fourth decimal place.
+_TOO_FINE = r"^[^eE]*\.\d{4}\d*[1-9]\d*\z"
+_DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_WHOLE = r"^[+-]?\d+\z"
+_WHOLE_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMERIC_KINDS = (*_WHOLE_KINDS, "DOUBLE", "FLOAT")
 
 
 def _lit(text: str) -> str:
@@ -85,14 +87,16 @@ def coerce_sql(kind: str, raw: str, f: Field) -> tuple[str, str]:
         if f.length is not None:
             ok = f"({ok} AND char_length({raw}) <= {f.length})"
     elif f.kind == "money":
-        shape = f"(({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_MONEY)})"
-        value = f"CASE WHEN {shape} THEN try_cast({raw} AS DECIMAL(18,4)) END"
+        shape = f"({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_DOUBLE)} AND NOT {raw} RLIKE {_lit(_TOO_FINE)}"
+        exact = f"try_cast({raw} AS DECIMAL(38,18)) = try_cast({raw} AS DECIMAL(18,4))"
+        value = f"CASE WHEN {shape} AND {exact} THEN try_cast({raw} AS DECIMAL(18,4)) END"
         ok = f"({value}) IS NOT NULL"
     elif f.kind == "double":
         value = f"CASE WHEN ({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_DOUBLE)} THEN try_cast({raw} AS DOUBLE) END"
         ok = f"({value}) IS NOT NULL"
     elif f.kind == "int":
-        value = f"CASE WHEN ({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_WHOLE)} THEN try_cast({raw} AS INT) END"
+        whole = f"({is_str} OR {kind} IN ({', '.join(map(_lit, _WHOLE_KINDS))}))"
+        value = f"CASE WHEN {whole} AND {raw} RLIKE {_lit(_WHOLE)} THEN try_cast({raw} AS INT) END"
         ok = f"({value}) IS NOT NULL"
     elif f.kind == "bool":
         value = f"CASE WHEN {kind} = 'BOOLEAN' THEN try_cast({raw} AS BOOLEAN) END"
@@ -140,10 +144,12 @@ def normalize(rows: DataFrame, spec: TableSpec, element: str = "element", keep:
 def repeated_keys(rows: DataFrame, spec: TableSpec, packet: tuple[str, ...]) -> DataFrame:
     """Rows whose full key occurs more than once in the same packet (all copies), as ``packet + row_idx``.
 
+    Copies count whatever other errors they have.
+
     Uses an aggregate rather than a window, so one huge packet is still
     counted by partial aggregation.
     """
-    keyed = rows.filter(F.size("errors") == 0)
+    keyed = rows.dropna(subset=list(spec.key))
     key_cols = [*packet, *spec.key]
     dup = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).drop("__n")
     return keyed.join(dup, key_cols, "left_semi").select(*packet, "row_idx")

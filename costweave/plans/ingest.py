@@ -107,8 +107,7 @@ class Validation:
             spec = self.spec(table)
             failed = norm.filter(F.size("errors") > 0).select(*PACKET_ORDER, "row_idx")
             dups = repeated_keys(norm, spec, PACKET_ORDER)
-            # Duplicates are looked for among rows without errors, so the two sets never overlap.
-            parts.append(failed.unionByName(dups).withColumn("entity", F.lit(spec.entity)))
+            parts.append(failed.unionByName(dups).distinct().withColumn("entity", F.lit(spec.entity)))
         if not parts:
             return self.rows.sparkSession.createDataFrame(
                 [], "file_name string, packet_idx int, row_idx int, entity string"

@@ -41,10 +41,22 @@ def read_change_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``packets`` (``array<variant>``, null when the body is not a JSON array) and ``items``.
 
-    ``items`` is the number of packets, 0 for an unparseable body.
+    ``items`` is the number of packets, 0 for an unparseable body. The JSON parser stops after the first value, so
+    the body is parsed as the first element of a list that ends with the body's hash: text after the array would
+    come between the two.
     """
-    parsed = requests.withColumn(
-        "packets", F.expr("try_variant_get(try_parse_json(body), '$', 'array<variant>')")
+    parsed = (
+        requests.withColumn("__mark", F.xxhash64("body"))
+        .withColumn("__list", F.expr("try_parse_json(concat('[', body, ',', __mark, ']'))"))
+        .withColumn(
+            "packets",
+            F.expr(
+                "CASE WHEN size(try_variant_get(__list, '$', 'array<variant>')) = 2 "
+                "AND try_variant_get(__list, '$[1]', 'bigint') = __mark "
+                "THEN try_variant_get(__list, '$[0]', 'array<variant>') END"
+            ),
+        )
+        .drop("__mark", "__list")
     )
     return parsed.withColumn("parse_ok", F.col("packets").isNotNull()).withColumn(
         "items", F.coalesce(F.size("packets"), F.lit(0)).cast("int")

@@ -57,7 +57,7 @@ def write_full(df: DataFrame, store: str, spec: TableSpec) -> None:
     part = partition_column(spec)
     (
         df.withColumn(part, partition_value(spec))
-        .repartition(part)
+        .hint("rebalance", part)
         .write.mode("overwrite")
         .partitionBy(part)
         .parquet(table_path(store, spec.table))
@@ -80,7 +80,7 @@ def write_changed(final: DataFrame, changed: DataFrame, store: str, spec: TableS
     fresh = final.withColumn(part, partition_value(spec)).filter(F.col(part).isin(*touched_values))
     present = {r[0] for r in fresh.select(part).distinct().collect()}
     (
-        fresh.repartition(part)
+        fresh.hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)

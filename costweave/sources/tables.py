@@ -51,13 +51,13 @@ def write_month_partitioned(df: DataFrame, path: str, extra_partitions: tuple[st
     """Write a dated table laid out by month (plus any extra partition columns).
 
     Rows are clustered by their partition values first, so each task writes
-    few files and no partition is scattered over every task.
+    few files; a partition too large for one task is split.
     """
     if "month" not in df.columns:
         df = with_month(df)
     parts = [*extra_partitions, "month"]
     (
-        df.repartition(*[F.col(c) for c in parts])
+        df.hint("rebalance", *parts)
         .write.mode("overwrite")
         .partitionBy(*parts)
         .parquet(path)

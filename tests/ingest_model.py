@@ -18,7 +18,6 @@ from costweave.plans.registry import PRESET, Registry, TableSpec
 ENTITY_KEY = "НаименованиеМетаданных"
 ROWS_KEY = "Данные"
 
-_MONEY = re.compile(r"[+-]?(0|0*[1-9]\d{0,13})(\.\d{0,4}0*)?")
 _DOUBLE = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
 _WHOLE = re.compile(r"[+-]?\d+")
 _TS = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}")
@@ -77,11 +76,13 @@ def coerce(v, kind: str, length):
     elif kind == "text":
         value = t if (is_str or is_num) and (length is None or len(t) <= length) else None
     elif kind == "money":
-        value = Decimal(t) if (is_str or is_num) and _MONEY.fullmatch(t) else None
+        value = Decimal(t) if (is_str or is_num) and _DOUBLE.fullmatch(t) else None
+        if value is not None and (abs(value) >= 10**14 or value != round(value, 4)):
+            value = None
     elif kind == "double":
         value = float(t) if (is_str or is_num) and _DOUBLE.fullmatch(t) else None
     elif kind == "int":
-        value = int(t) if (is_str or is_num) and _WHOLE.fullmatch(t) and -(2**31) <= int(t) < 2**31 else None
+        value = int(t) if (is_str or isinstance(v, int)) and _WHOLE.fullmatch(t) and -(2**31) <= int(t) < 2**31 else None
     elif kind == "bool":
         value = v if isinstance(v, bool) else None
     elif kind == "ts":

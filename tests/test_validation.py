@@ -97,3 +97,44 @@ def test_envelopes_prefix_and_report(spark):
     assert applied["06.json"] == (1, False) and applied["07.json"] == (0, True)
     bad = {(r.file_name, r.packet_idx): (r.bad_rows, r.first_bad_row) for r in v.packet_bad_rows().collect()}
     assert bad == {("06.json", 1): (2, 0)}
+
+
+def _goods_errors(spark, rows):
+    body = '[{"НаименованиеМетаданных": "%s", "Данные": [%s]}]' % (GOODS, ", ".join(rows))
+    v = Validation(spark.createDataFrame([("n.json", body)], "file_name string, body string"), PRESET)
+    return v, {r.row_idx: (r.amount, r.total_places, r.errors) for r in v.normalized["ref_goods"].collect()}
+
+
+def test_number_forms(spark):
+    def row(n, rest):
+        return '{"Товар": "%s%012d", %s}' % (CANON[:24], n, rest)
+
+    _, got = _goods_errors(
+        spark,
+        [
+            row(0, '"Сумма": ".5"'),
+            row(1, '"Сумма": "00.5"'),
+            row(2, '"Сумма": 1e7'),
+            row(3, '"Сумма": "1.00001"'),
+            row(4, '"ВсегоМест": 2.0'),
+            row(5, '"ВсегоМест": "2\\n"'),
+            row(6, '"ВсегоМест": 2'),
+        ],
+    )
+    assert [got[i][0] for i in range(4)] == [D("0.5"), D("0.5"), D(10**7), None]
+    assert [bool(got[i][2]) for i in range(7)] == [False, False, False, True, True, True, False]
+    assert got[6][1] == 2
+
+
+def test_copies_of_a_key_are_bad_whatever_else_is_wrong(spark):
+    v, _ = _goods_errors(spark, ['{"Товар": "%s"}' % CANON, '{"Товар": "%s", "Сумма": "x"}' % CANON])
+    assert [(r.bad_rows, r.first_bad_row) for r in v.packet_bad_rows().collect()] == [(2, 0)]
+
+
+def test_text_after_the_array_is_malformed(spark):
+    good = _body((T, [_transfer()]))
+    rows = [("a", good), ("b", good + good), ("c", good + " x"), ("d", f" {good}\n"), ("e", good + ", 1")]
+    v = Validation(spark.createDataFrame(rows, "file_name string, body string"), PRESET)
+    assert {r.file_name: r.status == "ok" for r in load_report_of(v.summary()).collect()} == {
+        "a": True, "b": False, "c": False, "d": True, "e": False,
+    }
