@@ -210,10 +210,13 @@ def compare_with_leaders(pairs: DataFrame, sets: DataFrame, percent: int) -> Dat
 
 
 def open_groups(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` of nodes that aren't linked to their leader, enough to connect all that are linked."""
+    """Links ``a, b`` of nodes that aren't linked to their leader, enough to connect all that are linked.
+
+    A node that is alone with its leader has nobody else to be compared with.
+    """
     loose = compared.where(~F.col("linked"))
     sizes = compared.groupBy("leader").agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("linked")).alias("_loose"))
-    sizes = sizes.where("_loose > 0").select(
+    sizes = sizes.where("_loose > 0 and _n > 1").select(
         "leader",
         F.ceil(F.col("_n") / BLOCK_MEMBERS).cast("int").alias("_blocks"),
         F.ceil(F.col("_loose") / BLOCK_MEMBERS).cast("int").alias("_parts"),
