@@ -10,6 +10,10 @@ The measure is the Jaccard similarity of the sets of ``size`` consecutive words.
    blocks; a block keeps the union of its members' tokens, which bounds the overlap that a node can have with any of them.
    Only blocks that the bound lets through are opened and compared member by member.
 
+Tokens travel only for nodes that can be linked. Each node has a row of parity bits: tokens are dealt into cells, and a
+cell's bit tells whether it holds an odd number of them. Where two nodes' bits differ, a token is in one set only, so the
+number of such cells bounds the overlap from above.
+
 Two linked nodes share a list, so both are in its leader's group: either both are linked to the leader, or one of them
 is compared with the whole group. No link is lost, and the links within a group of copies aren't expanded.
 
@@ -66,6 +70,28 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens + _STEP).sum(keepdims=True)).view(np.int64)[0])
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """One bit for each of 2 to 4 cells per token, at least 64: whether the cell holds an odd number of tokens."""
+    cells = 1 << max(6, (2 * len(tokens) - 1).bit_length())
+    held = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little")
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The parity bits (in the last axis) for ``size`` bytes of cells."""
+    while bits.shape[-1] > size:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] ^ bits[..., half:]
+    return bits
+
+
+def most_overlap(bits: np.ndarray, count: int, others: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """The largest overlap that a set can have with others, from their parity bits and sizes."""
+    size = min(bits.shape[-1], others.shape[-1])
+    apart = np.bitwise_count(folded(bits, size) ^ folded(others, size)).sum(axis=-1, dtype=np.int64)
+    return np.minimum((count + counts - apart) // 2, np.minimum(count, counts))
+
+
 class Buckets:
     """Deals sets into buckets such that sets with at least ``percent`` similarity agree in one."""
 
@@ -101,7 +127,10 @@ class Buckets:
 
 
 def set_table(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, node`` of every document; ``node`` stands for its set, null if that is empty."""
+    """``doc_id, text_key, n_shingles, node, parity`` of every document.
+
+    ``node`` stands for its set; it and the parity bits are null if the set is empty.
+    """
 
     def make():
         shingle = Shingler(size)
@@ -109,14 +138,22 @@ def set_table(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             sets = [shingle(t) for t in batch.column("text").to_pylist()]
             counts, nodes = [len(s) for s in sets], [set_key(s) if len(s) else None for s in sets]
+            parity = [parity_bits(s).tobytes() if len(s) else None for s in sets]
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())],
-                names=["doc_id", "text_key", "n_shingles", "node"],
+                [
+                    batch.column("doc_id"),
+                    batch.column("text_key"),
+                    pa.array(counts, pa.int64()),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(parity, pa.binary()),
+                ],
+                names=["doc_id", "text_key", "n_shingles", "node", "parity"],
             )
 
         return apply
 
-    return map_texts(_texts(docs, doc_id, text), "text", make, "doc_id bigint, text_key bigint, n_shingles bigint, node bigint")
+    columns = "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, parity binary"
+    return map_texts(_texts(docs, doc_id, text), "text", make, columns)
 
 
 def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -192,6 +229,26 @@ def similar(overlap: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int,
     return 100 * overlap >= percent * (a + b - overlap)
 
 
+def bound_with_leaders(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """``node, leader, near`` for each pair: whether sizes and parity bits allow a link."""
+
+    def bound(batches):
+        for batch in batches:
+            near = []
+            columns = ("parity", "n_shingles", "_parity", "_n_shingles")
+            for a, n, b, m in zip(*(batch.column(c).to_pylist() for c in columns)):
+                overlap = most_overlap(np.frombuffer(a, np.uint8), n, np.frombuffer(b, np.uint8), m)
+                near.append(bool(similar(overlap, n, m, percent)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), batch.column("leader"), pa.array(near, pa.bool_())], names=["node", "leader", "near"]
+            )
+
+    leaders = marks.select(
+        F.col("node").alias("leader"), F.col("parity").alias("_parity"), F.col("n_shingles").alias("_n_shingles")
+    )
+    return pairs.join(marks, "node").join(leaders, "leader").mapInArrow(bound, "node bigint, leader bigint, near boolean")
+
+
 def compare_with_leaders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, leader, linked`` for each pair."""
 
@@ -209,10 +266,12 @@ def compare_with_leaders(pairs: DataFrame, sets: DataFrame, percent: int) -> Dat
     return pairs.join(sets, "node").join(leaders, "leader").mapInArrow(compare, "node bigint, leader bigint, linked boolean")
 
 
-def open_groups(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` of nodes that aren't linked to their leader, enough to connect all that are linked.
+def searches(compared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Who has to be compared with whom, beside the leaders: ``leader, block, part, node, linked, asks``.
 
-    A node that is alone with its leader has nobody else to be compared with.
+    Nodes that aren't linked to their leader ask every block of its group's members. Rows of nodes that sizes and parity
+    bits keep from being linked with anybody on the other side are left out. A node that is alone with its leader has
+    nobody else to be compared with.
     """
     loose = compared.where(~F.col("linked"))
     sizes = compared.groupBy("leader").agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("linked")).alias("_loose"))
@@ -235,6 +294,34 @@ def open_groups(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         "leader", "node", "linked", F.lit(True).alias("asks"), every("_blocks").alias("block"), dealt("_parts").alias("part")
     )
 
+    def able(rows: pd.DataFrame) -> pd.DataFrame:
+        held, asks = np.flatnonzero(~rows["asks"]), np.flatnonzero(rows["asks"])
+        nodes, counts = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
+        bits = [np.frombuffer(p, np.uint8) for p in rows["parity"]]
+        lengths, keep = np.array([len(b) for b in bits], int), np.zeros(len(rows), bool)
+        for length in np.unique(lengths[held]):
+            some = held[lengths[held] == length]
+            table = np.stack([bits[i] for i in some])
+            for i in asks:
+                if not similar(np.minimum(counts[i], counts[some]), counts[i], counts[some], percent).any():
+                    continue
+                near = similar(most_overlap(bits[i], counts[i], table, counts[some]), counts[i], counts[some], percent)
+                near &= nodes[some] != nodes[i]
+                keep[some[near]] = True
+                keep[i] |= near.any()
+        return rows.loc[keep, ["leader", "block", "part", "node", "linked", "asks"]]
+
+    return (
+        members.unionByName(asking)
+        .join(marks, "node")
+        .groupBy("leader", "block", "part")
+        .applyInPandas(able, "leader bigint, block int, part int, node bigint, linked boolean, asks boolean")
+    )
+
+
+def open_groups(asked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` found by the searches, enough to connect all that are linked."""
+
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["node", "asks"])
         held, asks = rows[~rows["asks"]], rows[rows["asks"]]
@@ -257,14 +344,27 @@ def open_groups(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 near = similar(np.bincount(owner, mine[place], len(nodes)), len(own), sizes, percent) & (nodes != node)
                 one_joined = np.flatnonzero(near & joined)[:1]
                 links += [(node, other) for other in nodes[np.concatenate([one_joined, np.flatnonzero(near & ~joined)])]]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(spanning(links), columns=["a", "b"], dtype="int64")
 
-    return (
-        members.unionByName(asking)
-        .join(sets, "node")
-        .groupBy("leader", "block", "part")
-        .applyInPandas(search, "a bigint, b bigint")
-    )
+    return asked.join(sets, "node").groupBy("leader", "block", "part").applyInPandas(search, "a bigint, b bigint")
+
+
+def spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The links without those between nodes that earlier ones connect already."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = node = above.get(up, up)
+        return node
+
+    kept = []
+    for a, b in links:
+        x, y = top(a), top(b)
+        if x != y:
+            above[x] = y
+            kept.append((a, b))
+    return kept
 
 
 def similarity_links(docs: DataFrame, table: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
@@ -278,10 +378,17 @@ def similarity_links(docs: DataFrame, table: DataFrame, doc_id: str, text: str,
         .select("bucket", F.col("_top.node").alias("leader"))
     )
     pairs = shared.join(leaders, "bucket").where("node != leader").select("node", "leader").distinct()
-    sets = token_sets(docs, doc_id, text, size, table, reach.select("node")).checkpoint()
-    compared = compare_with_leaders(pairs, sets, percent).checkpoint()
+    marks = table.join(reach, "node", "left_semi").select("node", "n_shingles", "parity").dropDuplicates(["node"]).checkpoint()
+    bounded = bound_with_leaders(pairs, marks, percent).checkpoint()
+    near = bounded.where("near").select("node", "leader")
+    ends = near.select("node").union(near.select("leader")).distinct()
+    far = bounded.where("not near").select("node", "leader", F.lit(False).alias("linked"))
+    compared = compare_with_leaders(near, token_sets(docs, doc_id, text, size, table, ends).checkpoint(), percent)
+    compared = compared.unionByName(far).checkpoint()
     direct = compared.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    return direct.unionByName(open_groups(compared, sets, percent))
+    asked = searches(compared, marks, percent).checkpoint()
+    sets = token_sets(docs, doc_id, text, size, table, asked.select("node").distinct())
+    return direct.unionByName(open_groups(asked, sets, percent))
 
 
 def similarity_classes(

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from costweave.llm import fuzzy_fingerprints, set_similarity
@@ -54,6 +55,21 @@ def test_classes_equal_all_pairs(make_docs, monkeypatch, size, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == classes(docs, size, percent)
 
 
+def test_parity_bits_never_hide_an_overlap():
+    rng = np.random.default_rng(3)
+    for n, m, common in [(1, 1, 1), (40, 50, 40), (300, 310, 280), (300, 1200, 10), (5000, 4100, 4000)]:
+        tokens = rng.integers(0, 2**63, n + m - common, dtype=np.uint64)
+        a, b = set_similarity.parity_bits(tokens[:n]), set_similarity.parity_bits(tokens[n - common :])
+        assert common <= set_similarity.most_overlap(a, n, b, m) <= min(n, m)
+        assert set_similarity.most_overlap(a, n, np.stack([b, b]), np.array([m, m])).tolist() == [
+            set_similarity.most_overlap(b, m, a, n)
+        ] * 2
+
+
+def test_spanning_links_connect_the_same_nodes():
+    assert set_similarity.spanning([(1, 2), (2, 3), (1, 3), (4, 5), (5, 4), (3, 4), (1, 5)]) == [(1, 2), (2, 3), (4, 5), (3, 4)]
+
+
 def test_no_documents(make_docs):
     assert set_similarity.similarity_classes(make_docs([])).count() == 0
     assert fuzzy_fingerprints.compare_with_next(make_docs([])).count() == 0
