@@ -7,11 +7,12 @@ body, received_at``), the raw change files as the ERP sent them.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.operators.maintenance import latest_per_scope, replace_scope, tombstone_targets, unknown_tombstones
+from costweave.operators.maintenance import latest_per_scope, replace_scope, unknown_tombstones
 from costweave.plans.ingest import (
     QUEUE,
     Validation,
@@ -146,9 +147,11 @@ def _stored(spark: SparkSession, root: str, names=INGEST_TABLES) -> dict[str, Da
     return {n: read_table(spark, root, n) for n in names}
 
 
-def ingest_outcome(spark: SparkSession, root: str, apply_tombstones: bool = True, stored: bool = True):
+def ingest_outcome(
+    spark: SparkSession, root: str, apply_tombstones: bool = True, stored: bool = True, names=INGEST_TABLES
+):
     requests = change_requests(spark, root)
-    tables = _stored(spark, root) if stored else {}
+    tables = _stored(spark, root, names) if stored else {}
     return ingest(requests, tables, load_time(requests), PRESET, apply_tombstones)
 
 
@@ -173,19 +176,20 @@ def _tombstones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tombstone_delete(spark: SparkSession, root: str) -> DataFrame:
-    """Per queued tombstone: applied or rejected, and the rows it removes from its own table."""
+    """Per queued tombstone: applied or rejected, and the rows it removes from its own table.
+
+    A tombstone may name the queue itself; it then removes the queued rows of its object.
+    """
     stones = _tombstones(spark, root)
-    own = {"doc_transfers": read_table(spark, root, "doc_transfers"), "ref_goods": read_table(spark, root, "ref_goods")}
-    targets = tombstone_targets(stones, PRESET).filter(
-        F.col("table_name") == F.element_at(table_map(), F.col("name_metadata"))
-    )
     counts = []
-    for table, df in own.items():
-        col = PRESET.by_table(table).delete_column
-        per_id = df.groupBy(F.col(col).alias("object_id")).agg(F.count(F.lit(1)).alias("n"))
+    for table in ("doc_transfers", "ref_goods", QUEUE):
+        ids = F.col(PRESET.by_table(table).delete_column).alias("object_id")
+        per_id = read_table(spark, root, table).groupBy(ids).agg(F.count(F.lit(1)).alias("n"))
         counts.append(per_id.withColumn("table_name", F.lit(table)))
-    per = counts[0].unionByName(counts[1])
-    applied = targets.join(per, ["table_name", "object_id"], "left").select(
+    per = functools.reduce(DataFrame.unionByName, counts)
+    known = stones.filter(F.col("name_metadata").isin(*PRESET.entities))
+    known = known.withColumn("table_name", F.element_at(table_map(), F.col("name_metadata")))
+    applied = known.join(per, ["table_name", "object_id"], "left").select(
         "object_id", "name_metadata", F.lit("applied").alias("status"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("deleted_rows"),
     )

@@ -6,7 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from costweave.plans.ingest_jobs import tombstone_delete
 from costweave.plans.load_jobs import drain_queue, load_folder, replace_scopes_in_store
+from costweave.plans.registry import TOMBSTONE_ENTITY
 from costweave.sources.store import init_store, read_store
 from costweave.sources.tables import read_table
 
@@ -65,3 +67,14 @@ def test_scope_replacement_is_repeatable(spark, tiny):
     assert {(r.transfer_id, r.goods_id) for r in once if r.transfer_id in named} == {(t, G[3]) for t in named}
     others = sorted((r.transfer_id, r.goods_id) for r in links.collect() if r.transfer_id not in named)
     assert sorted((r.transfer_id, r.goods_id) for r in once if r.transfer_id not in named) == others
+
+
+def test_every_tombstone_is_reported_once(spark, tiny, tmp_path):
+    """The queue is made up for the test; one tombstone names the queue itself."""
+    for name in ("doc_transfers", "ref_goods"):
+        os.symlink(f"{tiny}/{name}.parquet", tmp_path / f"{name}.parquet")
+    goods = spark.read.parquet(f"{tiny}/ref_goods.parquet").first().id
+    queue = [(goods, "Товары"), ("a", TOMBSTONE_ENTITY), ("b", "Товары"), ("b", "nothing known"), ("c", "")]
+    spark.createDataFrame(queue, "object_id string, name_metadata string").write.parquet(f"{tmp_path}/deleted_object.parquet")
+    got = {(r.object_id, r.name_metadata): (r.status, r.deleted_rows) for r in tombstone_delete(spark, str(tmp_path)).collect()}
+    assert got == dict(zip(queue, [("applied", 1), ("applied", 1), ("applied", 0), ("rejected", None), ("rejected", None)]))
