@@ -86,57 +86,69 @@ def prorata_shares(
     return pairs.withColumn(out, from_units(units))
 
 
-def signed_order(weight: str = "weight", amount: str = "amount", total: str = "total") -> Column:
-    """Sort value for ranking: the weight, negated when amount and total differ in sign.
-
-    Sorting it descending ranks rows by share, largest first, and for a
-    negative expense the share nearest zero first.
-    """
-    flip = (F.col(amount) < 0) != (F.col(total) < 0)
-    return F.when(flip, -F.col(weight)).otherwise(F.col(weight))
+_UP = "__smallest_first"
 
 
-def distribute_residual(
-    shares: DataFrame,
-    line: Sequence[str],
-    order: Sequence[Column],
+def spread(
+    lines: DataFrame,
+    pool: DataFrame,
+    on: Sequence[str],
+    tie: Sequence[Column],
+    weight: str = "weight",
     amount: str = "amount",
-    share: str = "share",
+    total: str = "total",
     precision: int = 2,
-    out: str = "allocated",
-    rank: str = "rank",
 ) -> DataFrame:
-    """Correct rounded shares so that every line sums exactly to its amount.
+    """Spread each line's ``amount`` over the pool rows it meets on ``on``, pro rata to ``weight`` over ``total``.
 
-    ``line`` names the residual group, ``order`` ranks its rows (it must make
-    them distinct). Rows with a null share are ignored. Adds ``rank``,
-    ``out`` and keeps all other columns.
+    A line's rows rank by share, largest first, then by ``tie``, which must make the rows of a pool distinct. That
+    order depends only on the weights and on whether amount and total differ in sign, so each pool is ranked once for
+    each sign that its lines need, and the pairs of line and pool row are neither sorted nor shuffled. Lines with a
+    null amount or a zero total and pool rows with a null weight take no part. ``lines`` must be distinct. Returns the
+    pairs with ``share``, ``rank`` and the corrected ``allocated``.
     """
     step = 10 ** (4 - precision)
-    rows = shares.filter(F.col(share).isNotNull()).withColumn("__su", to_units(F.col(share)))
+    keys = [*on, _UP]
+    lines = lines.filter(F.col(amount).isNotNull() & (F.col(total) != 0)).withColumn(
+        _UP, (F.col(amount) < 0) != (F.col(total) < 0)
+    )
+    by_share = F.when(F.col(_UP), -F.col(weight)).otherwise(F.col(weight)).desc()
     ranked = number_rows(
-        rows,
-        group=line,
-        order=order,
-        out=rank,
-        group_sums={"__sum_units": F.col("__su")},
+        pool.filter(F.col(weight).isNotNull()).join(lines.select(*keys).distinct(), list(on)),
+        group=keys,
+        order=[by_share, *tie],
+        out="rank",
         group_count="__n",
     )
-    residual = to_units(F.col(amount)) - F.col("__sum_units").cast(UNITS)
-    ranked = ranked.withColumn("__r", residual)
-    absr = F.abs(F.col("__r"))
-    k = _int_div(absr, F.lit(step).cast(UNITS))
-    ranked = ranked.withColumn("__k", k).withColumn(
-        "__f", (absr - F.col("__k").cast(UNITS) * F.lit(step)).cast(UNITS)
+    units = rounded_share_units(F.col(amount), F.col(weight), F.col(total), precision)
+    rest = F.abs(F.col("__rest"))
+    steps = F.col("__steps")
+    corrected = (
+        ranked.select(*keys, weight, "__n")
+        .join(lines, keys)
+        .groupBy(*lines.columns, "__n")
+        .agg((to_units(F.col(amount)) - F.sum(units)).cast(UNITS).alias("__rest"))
+        .withColumn("__steps", _int_div(rest, F.lit(step).cast(UNITS)))
+        .withColumn("__each", (_int_div(steps, F.col("__n")) * F.lit(step)).cast(UNITS))
+        .withColumn("__odd", F.pmod(steps, F.col("__n")))
+        .withColumn("__left", (rest - steps.cast(UNITS) * F.lit(step)).cast(UNITS))
+        .drop("__n", "__steps")
     )
-    n = F.col("__n").cast("bigint")
-    each = _int_div(F.col("__k"), n) * F.lit(step)
-    extra = F.when(F.col(rank) <= F.pmod(F.col("__k"), n), F.lit(step)).otherwise(F.lit(0))
-    left = F.when(F.col(rank) == 1, F.col("__f")).otherwise(F.lit(0).cast(UNITS))
-    magnitude = each.cast(UNITS) + extra.cast(UNITS) + left.cast(UNITS)
-    signed = F.when(F.col("__r") >= 0, magnitude).otherwise(-magnitude)
-    return ranked.withColumn(out, from_units(F.col("__su") + signed)).drop(
-        "__su", "__sum_units", "__n", "__r", "__k", "__f"
+    none = F.lit(0).cast(UNITS)
+    extra = (
+        F.col("__each")
+        + F.when(F.col("rank") <= F.col("__odd"), F.lit(step).cast(UNITS)).otherwise(none)
+        + F.when(F.col("rank") == 1, F.col("__left")).otherwise(none)
+    )
+    return (
+        ranked.drop("__n")
+        .join(corrected, keys)
+        .withColumn("__units", units)
+        .withColumn("share", from_units(F.col("__units")))
+        .withColumn(
+            "allocated", from_units(F.col("__units") + F.when(F.col("__rest") >= 0, extra).otherwise(-extra))
+        )
+        .drop(_UP, "__units", "__rest", "__each", "__odd", "__left")
     )
 
 
@@ -148,26 +160,20 @@ def allocate(
     weight: str = "weight",
     amount: str = "amount",
     denominator_key: Sequence[str] | None = None,
-    order: Sequence[Column] | None = None,
+    tie: Sequence[Column] | None = None,
     precision: int = 2,
 ) -> DataFrame:
-    """Spread each line's ``amount`` over the pool rows it meets on ``on``, pro rata to ``weight``.
-
-    ``denominator_key`` groups the weight totals (defaults to the line key);
-    ``order`` ranks rows for the residual (defaults to signed weight
-    descending, then every pool column). Pool rows with a null weight take
-    no part. Returns the pairs with ``total``, ``share``, ``rank`` and the
-    corrected ``allocated`` amount; lines with a null amount, no pool rows
-    or a zero total give no rows.
+    """:func:`spread` with the totals worked out: the pool weight of all lines that share ``denominator_key``.
+
+    ``line_key`` names the columns of ``lines`` that make its rows distinct, and is the default denominator key. ``tie``
+    ranks rows of equal weight (default: every other pool column). Returns the pairs with ``total``, ``share``, ``rank``
+    and the corrected ``allocated`` amount; lines with a null amount, no pool rows or a zero total give no rows.
     """
     den = list(denominator_key or line_key)
-    valued = pool.filter(F.col(weight).isNotNull())
-    pairs = join_small(valued, lines, list(on), "inner")
-    totals = pairs.groupBy(*den).agg(F.sum(weight).alias("total"))
-    pairs = join_small(pairs, totals, den, null_safe=True)
-    pairs = pairs.filter(F.col(amount).isNotNull() & (F.col("total") != 0))
-    shares = prorata_shares(pairs, amount, weight, "total", precision)
-    if order is None:
+    weights = pool.groupBy(*on).agg(F.sum(weight).alias("__pool_weight"))
+    weighed = join_small(lines, weights, list(on))
+    totals = weighed.groupBy(*den).agg(F.sum("__pool_weight").alias("total"))
+    weighed = join_small(weighed.drop("__pool_weight"), totals, den, null_safe=True)
+    if tie is None:
         tie = [F.col(c).asc() for c in pool.columns if c not in set(on) and c != weight]
-        order = [signed_order(weight, amount, "total").desc(), *tie]
-    return distribute_residual(shares, line_key, order, amount, "share", precision)
+    return spread(weighed, pool, on, tie, weight, amount, "total", precision)

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.operators.allocation import distribute_residual, prorata_shares, signed_order
+from costweave.operators.allocation import allocate, prorata_shares
 from costweave.operators.joins import join_small, null_safe_join
 from costweave.plans.costing import PRECISION, allocate_rules, period_months, roll_up, rule_outcomes
 from costweave.plans.freight import (
@@ -83,10 +83,10 @@ def prorata_shares_query(spark: SparkSession, root: str) -> DataFrame:
 def distribute_residual_query(spark: SparkSession, root: str) -> DataFrame:
     """Direct shares corrected so that each line adds up exactly to its expense."""
     t = CostingTables.read(spark, root)
-    shares = _direct_shares(t)
-    order = [signed_order("weight", "amount", "total").desc(), F.col("goods_id").asc()]
     line = ["registrar_id", "cost_category_id", "goods_doc_id", "date"]
-    out = distribute_residual(shares, line, order, "amount", "share", PRECISION)
+    lines = expense_lines(t).filter(F.col("type_expense") == DIRECT).select(*line, "amount")
+    pool = direct_pool(t).select(F.col("transfer_id").alias("goods_doc_id"), "goods_id", "weight")
+    out = allocate(lines, pool, ["goods_doc_id"], line, precision=PRECISION)
     return out.select(*line, "goods_id", "share", "rank", F.col("allocated").alias("amount"))
 
 

@@ -7,11 +7,11 @@ For each rule the work is split in two:
   line's denominator and whether it can be allocated at all, without
   building any line-and-goods pair;
 * **pair level** (large): only allocatable lines are joined to their pool
-  rows, shares are rounded exactly and the residual is corrected by the
-  skew-safe ranking of :mod:`costweave.operators.ranking`.
+  rows; shares are rounded exactly and the residual is corrected by the
+  rank of each row in its pool.
 
-The three rules share one pair layout, so a recalculation unions them and
-runs the expensive sort once.
+The three rules share one layout of lines and pools, so a recalculation
+unions them and ranks all pools in one sort.
 
 Denominators (``basis``): direct lines always use their own pool weight.
 Warehouse and general lines use, by default, the weight summed over every
@@ -23,12 +23,13 @@ rule spreads the rest evenly. ``"line"`` gives true proportions.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions.months import month_bounds
-from costweave.operators.allocation import distribute_residual, prorata_shares, signed_order
+from costweave.operators.allocation import spread
 from costweave.operators.joins import join_small
 from costweave.plans.freight import (
     DIRECT,
@@ -46,19 +47,10 @@ from costweave.plans.freight import (
 PRECISION = 2
 REASONS = ("null_amount", "no_recipients", "zero_weight", "null_department")
 
-PAIR_COLUMNS = [
-    *LINE_KEY,
-    "amount",
-    "total",
-    "goods_id",
-    "weight",
-    "department_id",
-    "pool_ref",
-    "pool_date",
-    "pool_ref_type",
-]
+LINE_STATUS_COLUMNS = [*LINE_KEY, "amount", "month", "pool_key", "pool_rows", "total", "reason"]
 
-LINE_STATUS_COLUMNS = [*LINE_KEY, "amount", "month", "pool_rows", "total", "reason"]
+#: What tells apart rows of equal weight and goods in one pool: the document that put them there.
+POOL_SOURCE = {"pool_ref": "string", "pool_date": "timestamp_ntz", "pool_ref_type": "string"}
 
 
 def _in_months(c: Column, months) -> Column:
@@ -126,8 +118,23 @@ def _finish_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _pool_rows(pool: DataFrame, rule: str, key: Column, **source: str) -> DataFrame:
+    """A rule's pool in the shared layout; ``source`` maps columns of ``POOL_SOURCE`` to the pool's own."""
+    return pool.select(
+        F.lit(rule).alias("type_expense"),
+        key.alias("pool_key"),
+        "goods_id",
+        "weight",
+        "department_id",
+        *[
+            (F.col(source[name]) if name in source else F.lit(None)).cast(kind).alias(name)
+            for name, kind in POOL_SOURCE.items()
+        ],
+    )
+
+
 def direct_rule(t: CostingTables, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Line status and allocatable pairs of direct expenses (denominator: the line)."""
+    """Line status and pools of direct expenses (pool: the transfer; denominator: the line)."""
     mine = lines.filter(F.col("type_expense") == DIRECT)
     pool = direct_pool(t, mine.select(F.col("goods_doc_id").alias("transfer_id")))
     stats = pool.groupBy(F.col("transfer_id").alias("goods_doc_id")).agg(
@@ -135,26 +142,14 @@ def direct_rule(t: CostingTables, lines: DataFrame) -> tuple[DataFrame, DataFram
         F.sum("weight").alias("pool_weight"),
         F.count(F.when(F.col("department_id").isNull(), 1)).alias("null_depts"),
     )
-    status = _finish_lines(
-        join_small(mine, stats, ["goods_doc_id"], "left")
-        .withColumn("total", F.col("pool_weight").cast("decimal(38,4)"))
-    )
-    valid = status.filter(F.col("reason").isNull()).select(*LINE_KEY, "amount", "total")
-    pairs = join_small(
-        pool.withColumnRenamed("transfer_id", "goods_doc_id"), valid, ["goods_doc_id"]
-    ).select(
-        *LINE_KEY, "amount", "total", "goods_id", "weight", "department_id",
-        F.lit(None).cast("string").alias("pool_ref"),
-        F.lit(None).cast("timestamp_ntz").alias("pool_date"),
-        F.lit(None).cast("string").alias("pool_ref_type"),
-    )
-    return status.select(*LINE_STATUS_COLUMNS), pairs
+    status = _line_status(join_small(mine, stats, ["goods_doc_id"], "left"), F.col("goods_doc_id"), "line")
+    return status, _pool_rows(pool, DIRECT, F.col("transfer_id"))
 
 
 def warehouse_rule(
     t: CostingTables, lines: DataFrame, basis: str = "registrar", months: tuple[dt.date, dt.date] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Line status and allocatable pairs of warehouse expenses (pool: department and month)."""
+    """Line status and pools of warehouse expenses (pool: department and month)."""
     pool = warehouse_pool(t).filter(_in_months(F.col("month"), months))
     stats = pool.groupBy("department_id", "month").agg(
         F.count(F.lit(1)).alias("pool_rows"), F.sum("weight").alias("pool_weight")
@@ -162,13 +157,16 @@ def warehouse_rule(
     mine = join_small(
         lines.filter(F.col("type_expense") == WAREHOUSE), stats, ["department_id", "month"], "left"
     ).withColumn("null_depts", F.lit(0))
-    return _spread_lines(mine, pool, ["department_id", "month"], basis, pool_department=False)
+    key = F.concat_ws(" ", "month", "department_id")
+    return _line_status(mine, key, basis), _pool_rows(
+        pool, WAREHOUSE, key, pool_ref="registrar_id", pool_date="date", pool_ref_type="registrar_type"
+    )
 
 
 def general_rule(
     t: CostingTables, lines: DataFrame, basis: str = "registrar", months: tuple[dt.date, dt.date] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Line status and allocatable pairs of general overhead (pool: all export loadings of the month)."""
+    """Line status and pools of general overhead (pool: all export loadings of the month)."""
     pool = general_pool(t).filter(_in_months(F.col("month"), months))
     stats = pool.groupBy("month").agg(
         F.count(F.lit(1)).alias("pool_rows"),
@@ -176,42 +174,19 @@ def general_rule(
         F.count(F.when(F.col("department_id").isNull(), 1)).alias("null_depts"),
     )
     mine = join_small(lines.filter(F.col("type_expense") == GENERAL), stats, ["month"], "left")
-    return _spread_lines(mine, pool, ["month"], basis, pool_department=True)
+    key = F.col("month").cast("string")
+    return _line_status(mine, key, basis), _pool_rows(pool, GENERAL, key, pool_ref="transfer_id")
 
 
-def _spread_lines(
-    lines: DataFrame, pool: DataFrame, on: list[str], basis: str, pool_department: bool
-) -> tuple[DataFrame, DataFrame]:
+def _line_status(lines: DataFrame, pool_key: Column, basis: str) -> DataFrame:
     if basis == "registrar":
         lines = _registrar_totals(lines)
     elif basis == "line":
         lines = lines.withColumn("total", F.col("pool_weight"))
     else:
         raise ValueError(f"unknown basis {basis!r}; use 'registrar' or 'line'")
-    status = _finish_lines(lines.withColumn("total", F.col("total").cast("decimal(38,4)")))
-    keep = [*LINE_KEY, "amount", "total", *on]
-    if not pool_department:
-        keep.append("department_id")
-    valid = status.filter(F.col("reason").isNull()).select(*dict.fromkeys(keep))
-    if "pool_ref" not in pool.columns:
-        if "transfer_id" in pool.columns:
-            pool = pool.select(
-                "*",
-                F.col("transfer_id").alias("pool_ref"),
-                F.lit(None).cast("timestamp_ntz").alias("pool_date"),
-                F.lit(None).cast("string").alias("pool_ref_type"),
-            )
-        else:
-            pool = pool.select(
-                *[c for c in pool.columns if c not in ("registrar_id", "date", "registrar_type")],
-                F.col("registrar_id").alias("pool_ref"),
-                F.col("date").alias("pool_date"),
-                F.col("registrar_type").alias("pool_ref_type"),
-            )
-    if not pool_department:
-        pool = pool.drop("department_id") if "department_id" not in on else pool
-    pairs = join_small(pool, valid, on).select(*PAIR_COLUMNS)
-    return status.select(*LINE_STATUS_COLUMNS), pairs
+    lines = lines.withColumn("total", F.col("total").cast("decimal(38,4)")).withColumn("pool_key", pool_key)
+    return _finish_lines(lines).select(*LINE_STATUS_COLUMNS)
 
 
 def rule_outcomes(
@@ -220,10 +195,13 @@ def rule_outcomes(
     basis: str = "registrar",
     months: tuple[dt.date, dt.date] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Line status (with reject reason) and pairs of the chosen rules, for lines in ``months``."""
+    """Line status (with reject reason) and pools of the chosen rules, for lines in ``months``.
+
+    The two meet on ``type_expense`` and ``pool_key``.
+    """
     t = _restricted(t, months)
     lines = expense_lines(t).filter(_in_months(F.col("month"), months))
-    statuses, pairs = [], []
+    statuses, pools = [], []
     for rule in rules:
         if rule == DIRECT:
             s, p = direct_rule(t, lines)
@@ -234,31 +212,8 @@ def rule_outcomes(
         else:
             raise ValueError(f"unknown expense type {rule!r}")
         statuses.append(s)
-        pairs.append(p)
-    status = statuses[0]
-    for s in statuses[1:]:
-        status = status.unionByName(s)
-    allp = pairs[0]
-    for p in pairs[1:]:
-        allp = allp.unionByName(p)
-    return status, allp
-
-
-def pair_order() -> list[Column]:
-    """Residual ranking: share largest first (signed weight), then goods, then the pool row's own key."""
-    return [
-        signed_order("weight", "amount", "total").desc(),
-        F.col("goods_id").asc(),
-        F.col("pool_ref").asc_nulls_first(),
-        F.col("pool_date").asc_nulls_first(),
-        F.col("pool_ref_type").asc_nulls_first(),
-    ]
-
-
-def allocate_pairs(pairs: DataFrame, precision: int = PRECISION) -> DataFrame:
-    """Rounded shares corrected per line: adds ``share``, ``rank`` and ``allocated``."""
-    shares = prorata_shares(pairs, "amount", "weight", "total", precision)
-    return distribute_residual(shares, LINE_KEY, pair_order(), "amount", "share", precision)
+        pools.append(p)
+    return reduce(DataFrame.unionByName, statuses), reduce(DataFrame.unionByName, pools)
 
 
 def roll_up(allocated: DataFrame, with_counts: bool = False) -> DataFrame:
@@ -280,8 +235,10 @@ def allocate_rules(
     precision: int = PRECISION,
 ) -> tuple[DataFrame, DataFrame]:
     """Per-pool-row allocations and line status for the chosen rules."""
-    status, pairs = rule_outcomes(t, rules, basis, months)
-    return allocate_pairs(pairs, precision), status
+    status, pools = rule_outcomes(t, rules, basis, months)
+    lines = status.filter(F.col("reason").isNull()).select(*LINE_KEY, "amount", "total", "pool_key")
+    tie = [F.col(c).asc_nulls_first() for c in ("goods_id", *POOL_SOURCE)]
+    return spread(lines, pools, ["type_expense", "pool_key"], tie, precision=precision), status
 
 
 def period_months(period_start: dt.date, period_end: dt.date) -> tuple[dt.date, dt.date]:
