@@ -41,7 +41,7 @@ from costweave.operators.maintenance import (
 from costweave.operators.ranking import running_count_tagged, tag_in_order
 from costweave.operators.validation import normalize, repeated_keys
 from costweave.plans.registry import PRESET, Registry, TableSpec
-from costweave.sources.requests import element_text_map, packets_of, parse_requests, rows_of
+from costweave.sources.requests import packets_of, parse_requests, rows_of
 
 PACKET_ORDER = ("file_name", "packet_idx")
 QUEUE = "deleted_object"
@@ -351,11 +351,3 @@ def affected_months_of(outcome: IngestOutcome, tables=("doc_transfers", "reg_dir
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.filter(F.col("month").isNotNull()).distinct()
-
-
-def unnest_text_rows(v: Validation) -> DataFrame:
-    """Every row element of packets whose rows are a list, as ``map<string,string>``."""
-    packets = packets_of(v.parsed)
-    return rows_of(packets).select(
-        "file_name", "packet_idx", "row_idx", "entity", element_text_map(F.col("element")).alias("row")
-    )

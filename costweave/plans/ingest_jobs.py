@@ -22,10 +22,10 @@ from costweave.plans.ingest import (
     load_report_of,
     table_counts,
     table_map,
-    unnest_text_rows,
     with_epochs,
 )
 from costweave.plans.registry import PRESET
+from costweave.sources.requests import text_rows_of
 from costweave.sources.tables import read_table
 
 #: Stored tables a batch of requests is applied to.
@@ -58,7 +58,7 @@ def _validation(spark: SparkSession, root: str) -> Validation:
 
 def packets_unnest(spark: SparkSession, root: str) -> DataFrame:
     """Every row element of every packet whose rows are a list, with file, packet and row positions."""
-    return unnest_text_rows(_validation(spark, root))
+    return text_rows_of(change_requests(spark, root))
 
 
 def packets_rejected(spark: SparkSession, root: str) -> DataFrame:

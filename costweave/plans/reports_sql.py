@@ -91,3 +91,43 @@ MONTH_SCAN_SQL = """
 SELECT registrar_id, goods_doc_id, date, registrar_type, cost_category_id, amount
 FROM reg_direct_expenses
 WHERE date >= TIMESTAMP '2024-11-01' AND date < TIMESTAMP '2024-12-01'"""
+
+# Starts from every pool row of every expense row, where the Spark query reduces load times first.
+STALE_MONTHS_SQL = """
+WITH headers AS (
+    SELECT DISTINCT ON (id) * FROM doc_transfers ORDER BY id, date DESC NULLS LAST
+), goods AS (SELECT * FROM ref_goods WHERE amount IS NOT NULL),
+changes AS (
+    SELECT date, created_at AS changed FROM reg_direct_expenses
+    UNION ALL SELECT date, created_at FROM reg_warehouse_expenses
+    UNION ALL SELECT date, created_at FROM reg_general_expenses
+    UNION ALL
+    SELECT e.date, greatest(h.created_at, w.created_at, l.created_at, g.created_at)
+    FROM reg_direct_expenses e JOIN headers h ON h.id = e.goods_doc_id
+    JOIN ref_warehouses w ON w.id = h.out_warehouse_id
+    JOIN doc_link_goods_transfers l ON l.transfer_id = h.id JOIN goods g ON g.id = l.goods_id
+    UNION ALL
+    SELECT e.date, greatest(m.created_at, h.created_at, w.created_at, d.created_at, g.created_at)
+    FROM (SELECT registrar_id, cost_category_id, date, max(department_id) AS department_id
+          FROM reg_warehouse_expenses GROUP BY ALL) e
+    JOIN ref_departments d ON d.id = e.department_id JOIN ref_warehouses w ON w.department_id = d.id
+    JOIN reg_goods_location m ON m.sender_warehouse_id = w.id AND m.goods_status = 2
+         AND date_trunc('month', m.date) = date_trunc('month', e.date)
+    JOIN headers h ON h.id = m.registrar_id JOIN goods g ON g.id = m.goods_id
+    UNION ALL
+    SELECT e.date, greatest(h.created_at, o.created_at, i.created_at, oc.created_at, ic.created_at, l.created_at,
+                            g.created_at)
+    FROM reg_general_expenses e
+    JOIN headers h ON date_trunc('month', h.date) = date_trunc('month', e.date) AND h.type_transfer = 'Погрузка в машину'
+    JOIN ref_warehouses o ON o.id = h.out_warehouse_id JOIN ref_countries oc ON oc.id = o.country_id AND oc.name = 'КИТАЙ'
+    JOIN ref_warehouses i ON i.id = h.in_warehouse_id JOIN ref_countries ic ON ic.id = i.country_id AND ic.name <> 'КИТАЙ'
+    JOIN doc_link_goods_transfers l ON l.transfer_id = h.id JOIN goods g ON g.id = l.goods_id
+), latest AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, max(changed) AS latest_change
+    FROM changes WHERE date IS NOT NULL GROUP BY 1
+), runs AS (
+    SELECT CAST(month || '-01' AS DATE) AS month, max(finished_at) AS calculated_at
+    FROM mart_runs WHERE status = 'ok' GROUP BY 1
+)
+SELECT month, calculated_at, latest_change FROM latest LEFT JOIN runs USING (month)
+WHERE calculated_at IS NULL OR calculated_at < latest_change"""

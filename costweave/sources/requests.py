@@ -103,6 +103,26 @@ def element_fields(element: Column) -> Column:
     return F.call_function("try_variant_get", element, F.lit("$"), F.lit("map<string,variant>"))
 
 
-def element_text_map(element: Column) -> Column:
-    """A row element as ``map<string,string>``: string content unchanged, numbers and booleans as JSON text."""
-    return F.transform_values(element_fields(element), lambda k, v: v.cast("string"))
+#: A number outside text, with all that comes before it since the last one; text is skipped whole.
+_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def text_rows_of(requests: DataFrame) -> DataFrame:
+    """One row per element of each row list, as text: ``file_name, packet_idx, row_idx, entity, row``.
+
+    ``row`` maps keys to value text: strings unchanged, numbers and booleans as written, null for null; it is null for
+    an element that isn't an object. A parsed number forgets how it was written (``95.0``), so the rows come from the
+    body with its numbers put in quotes. Numbers inside a nested list or object keep those quotes.
+    """
+    quoted = F.call_function("try_parse_json", F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'))
+    packets = (
+        parse_requests(requests)
+        .withColumn("as_text", F.call_function("try_variant_get", quoted, F.lit("$"), F.lit("array<variant>")))
+        .select("file_name", F.posexplode(F.arrays_zip("packets", "as_text")).alias("packet_idx", "both"))
+    )
+    entity = F.call_function("try_variant_get", "both.packets", F.lit(_key_path(ENTITY_KEY)), F.lit("variant"))
+    rows = F.call_function("try_variant_get", "both.as_text", F.lit(_key_path(ROWS_KEY)), F.lit("array<variant>"))
+    return rows_of(packets.select("file_name", "packet_idx", variant_text(entity).alias("entity"), rows.alias("rows"))).select(
+        "file_name", "packet_idx", "row_idx", "entity",
+        F.transform_values(element_fields(F.col("element")), lambda k, v: v.cast("string")).alias("row"),
+    )
