@@ -21,6 +21,14 @@ def test_texts_without_letters_have_no_language(spark, make_docs):
     assert {r.lang_pred for r in language_id.predict_language(make_docs(texts), untrained).collect()} == {"und"}
 
 
+def test_language_with_one_short_text_is_learned(spark, make_docs):
+    known = spark.createDataFrame([("en", "the cat and the dog " * 99), ("fr", "le chat et le chien")], "lang string, text string")
+    model = language_id.train(known)
+    assert model.languages == ["en", "fr"]
+    found = language_id.predict_language(make_docs(["the dog", "le chien"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["en", "fr"]
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = queries.document_quality(spark, f"{data_dir}/sf0.1").join(labels, "doc_id").where("held_out").collect()
