@@ -5,9 +5,11 @@ boundaries near it. Each piece is hashed to one character. The block size is a p
 signature at the smallest block size that gives at most 128 boundaries, and at the next two. Two fingerprints are
 compared at the smallest block size that both have, by edit distance.
 
-Defined cases: null and empty texts have the same empty fingerprint, and it is like itself only; texts of one repeated
-character end at a block size without boundaries, as one piece; documents without id come last; rows that repeat an id
-follow each other.
+In a text that repeats a passage very often, equal bytes would all be boundaries or none. So from the 17th time on that
+seven bytes occur, how often they came before counts too, and a larger block size thins out the boundaries evenly.
+
+Defined cases: null and empty texts have the same empty fingerprint, and it is like itself only; documents without id
+come last; rows that repeat an id follow each other.
 """
 
 from __future__ import annotations
@@ -20,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costweave.llm.batches import map_texts
-from costweave.llm.hashing import PieceHasher
+from costweave.llm.hashing import PieceHasher, mix
 
 MAX_BOUNDARIES = 128
 SIGNATURES = 3
+#: So many times the same seven bytes are or aren't a boundary together.
+ALIKE = 16
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _ROLLS = [np.uint32(pow(0x01000193, i, 1 << 32)) for i in range(7)]
 _PAIRS = """doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string,
@@ -44,7 +48,22 @@ class Fingerprinter:
         far = two[1 : 1 + len(data)] * _ROLLS[4] + padded[: len(data)] * _ROLLS[6]
         mixed = (four[3:] + far) * np.uint32(0x85EBCA6B)
         mixed ^= mixed >> np.uint32(15)
-        return mixed * np.uint32(0xC2B2AE35) >> np.uint32(1)
+        return self._tell_repeats_apart(mixed * np.uint32(0xC2B2AE35) >> np.uint32(1))
+
+    def _tell_repeats_apart(self, strength: np.ndarray) -> np.ndarray:
+        """Mix into each hash that occurred ``ALIKE`` times before how often it did."""
+        bits = min(len(strength).bit_length() + 2, 31)
+        bucket = strength >> np.uint32(31 - bits)
+        often = np.flatnonzero(np.bincount(bucket)[bucket] > ALIKE)
+        if len(often):
+            often = often[np.argsort(strength[often], kind="stable")]
+            hashes, places = strength[often], np.arange(len(often))
+            first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+            before = places - np.maximum.accumulate(np.where(first, places, 0))
+            late = before >= ALIKE
+            mixed = mix(hashes[late].astype(np.uint64) << np.uint64(32) | before[late].astype(np.uint64))
+            strength[often[late]] = mixed >> np.uint64(33)
+        return strength
 
     def __call__(self, text: str) -> str:
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)

@@ -90,6 +90,20 @@ def test_edited_texts_are_nearer_than_others(make_docs):
             assert got[i].near_edited > 0.35 > got[i].near_next
 
 
+def test_texts_repeating_a_passage_stay_alike_when_edited():
+    rng = random.Random(5)
+    fingerprint, prints = fuzzy_fingerprints.Fingerprinter(), set()
+    for length in (1, 3, 40, 300):
+        passage, other = "".join(rng.choices("abcdefgh", k=length)), "".join(rng.choices("klmnopqr", k=length * 500))
+        text = passage * 1000
+        own, half = fingerprint(text), fingerprint(text[: len(text) // 2] + other)
+        small = fingerprint(passage * 300 + "edited" + passage * 699)
+        assert fuzzy_fingerprints.likeness(own, half) > 0.3
+        assert fuzzy_fingerprints.likeness(own, small) > 0.6
+        prints.add(own)
+    assert len(prints) == 4
+
+
 def test_edit_distance_of_known_pairs():
     pairs = {("", ""): 0, ("", "abc"): 3, ("kitten", "sitting"): 3, ("flaw", "lawn"): 2, ("abc", "abc"): 0}
     assert {p: fuzzy_fingerprints.edit_distance(*p) for p in pairs} == pairs
