@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.llm import decontamination, line_dedup, quality_vote, queries, set_similarity
-from costweave.llm.columns import without
+from costweave.llm.columns import without, without_repeats
 from costweave.session import scratch_path
 from costweave.sources.tables import read_table, table_path
 
@@ -30,9 +30,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 per cent common runs of five words, keep the one with the smallest id."""
-    classes = set_similarity.similarity_classes(docs, size=5, percent=80)
-    return without(docs, classes.where("doc_id != component_id"))
+    """Of documents linked by 80 per cent common runs of five words, keep the one with the smallest id.
+
+    A null id is larger than any other. Of linked documents that share the smallest id, one stays, and so does one of the
+    rows that have the same id and text.
+    """
+    classes = set_similarity.similarity_classes(docs, size=5, percent=80).checkpoint()
+    first = classes.where("doc_id <=> component_id")
+    texts = first.groupBy("component").agg(F.min("text_key").alias("kept"), F.max("text_key").alias("last"))
+    others = first.join(texts.where("kept < last"), "component").where("text_key != kept")
+    names = ["doc_id", "text_key"]
+    removed = classes.where("not (doc_id <=> component_id)").select(names).union(others.select(names))
+    return without_repeats(without(docs, removed), classes)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,8 +29,24 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
+def _join_named(docs: DataFrame, named: DataFrame, how: str, doc_id: str, text: str) -> DataFrame:
+    ids = named.select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_key")).checkpoint()
+    same = docs[doc_id].eqNullSafe(F.col("_gone")) & (text_key(docs[text]) == F.col("_gone_key"))
+    return docs.join(broadcast_if_small(ids), same, how)
+
+
 def without(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows that ``removed`` names by ``doc_id`` and ``text_key``."""
-    gone = removed.select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_key")).checkpoint()
-    same = docs[doc_id].eqNullSafe(F.col("_gone")) & (text_key(docs[text]) == F.col("_gone_key"))
-    return docs.join(broadcast_if_small(gone), same, "left_anti")
+    return _join_named(docs, removed, "left_anti", doc_id, text)
+
+
+def without_repeats(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one of the rows that have the same id and text; ``ids`` has ``doc_id, text_key`` of every row.
+
+    Only texts of repeated rows are shuffled.
+    """
+    repeated = ids.groupBy("doc_id", "text_key").count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return docs
+    again = _join_named(docs, repeated, "left_semi", doc_id, text).withColumn("__key", text_key(F.col(text)))
+    return without(docs, repeated, doc_id, text).unionByName(again.dropDuplicates([doc_id, "__key"]).drop("__key"))

@@ -128,4 +128,4 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of each document: 90 per cent of its runs of three words in common."""
     docs = read_table(spark, folder, "documents")
-    return set_similarity.similarity_classes(docs, size=3, percent=90).drop("text_key")
+    return set_similarity.similarity_classes(docs, size=3, percent=90).drop("text_key", "component")

@@ -394,14 +394,18 @@ def similarity_links(docs: DataFrame, table: DataFrame, doc_id: str, text: str,
 def similarity_classes(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id``: the smallest id that links lead to, the document's own included."""
+    """``doc_id, text_key, n_shingles, component_id, component`` of every document.
+
+    ``component_id`` is the smallest id that links lead to, the document's own included. ``component`` tells classes apart
+    even where ids are null or repeated; it is null for an empty set.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     table = set_table(docs, doc_id, text, size).checkpoint()
     classes = connected_components(similarity_links(docs, table, doc_id, text, size, percent))
     firsts = table.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("_first"))
     placed = firsts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     smallest = placed.groupBy("component").agg(F.min("_first").alias("_smallest"))
-    named = placed.join(smallest, "component").select("node", "_smallest")
+    named = placed.join(smallest, "component").select("node", "component", "_smallest")
     return table.join(named, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id"), "component"
     )
