@@ -25,8 +25,11 @@ from costweave.plans.ingest import (
     with_epochs,
 )
 from costweave.plans.registry import PRESET
+from costweave.session import scratch_path
 from costweave.sources.requests import text_rows_of
+from costweave.sources.store import init_store, read_store
 from costweave.sources.tables import read_table
+from costweave.streaming.ingest_stream import apply_to_store
 
 #: Stored tables a batch of requests is applied to.
 INGEST_TABLES = (
@@ -162,8 +165,17 @@ def tombstone_drain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of every stored table after applying the change requests in order."""
-    return table_counts(ingest_outcome(spark, root).tables)
+    """Row count of every table in a store after applying the change requests in order.
+
+    Only the partitions that change are rewritten; the load report is written beside the store.
+    """
+    work = scratch_path(spark, "ingest")
+    store = f"{work}/store"
+    init_store(store, _stored(spark, root))
+    requests = change_requests(spark, root)
+    outcome = apply_to_store(spark, requests, store, PRESET, load_time(requests))
+    load_report_of(outcome.summary).write.parquet(f"{work}/load_report")
+    return table_counts(read_store(spark, store))
 
 
 def affected_months(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from costweave.plans import ingest_jobs
+from costweave.plans.ingest import table_counts
 from costweave.plans.ingest_jobs import tombstone_delete
 from costweave.plans.load_jobs import drain_queue, load_folder, replace_scopes_in_store
 from costweave.plans.registry import TOMBSTONE_ENTITY
@@ -78,3 +80,13 @@ def test_every_tombstone_is_reported_once(spark, tiny, tmp_path):
     spark.createDataFrame(queue, "object_id string, name_metadata string").write.parquet(f"{tmp_path}/deleted_object.parquet")
     got = {(r.object_id, r.name_metadata): (r.status, r.deleted_rows) for r in tombstone_delete(spark, str(tmp_path)).collect()}
     assert got == dict(zip(queue, [("applied", 1), ("applied", 1), ("applied", 0), ("rejected", None), ("rejected", None)]))
+
+
+def test_ingest_writes_the_tables_it_counts(spark, tiny, monkeypatch):
+    work = tempfile.mkdtemp(prefix="ingest-")
+    monkeypatch.setattr(ingest_jobs, "scratch_path", lambda *_: work)
+    got = {r.table_name: r.row_count for r in ingest_jobs.ingest_requests(spark, tiny).collect()}
+    outcome = ingest_jobs.ingest_outcome(spark, tiny)
+    assert got == {r.table_name: r.row_count for r in table_counts(outcome.tables).collect()}
+    assert got == {name: df.count() for name, df in read_store(spark, f"{work}/store").items()}
+    assert spark.read.parquet(f"{work}/load_report").count() == ingest_jobs.change_requests(spark, tiny).count()
