@@ -6,6 +6,7 @@ team plugs its own definitions into the generic operators.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from costweave.operators.maintenance import delete_columns, delete_matching, tom
 from costweave.plans.freight import latest_headers
 from costweave.plans.ingest import ingest, table_counts
 from costweave.plans.registry import PRESET, CascadeRule, Field, TableSpec
+from costweave.session import scratch_path
+from costweave.sources.store import read_store_table, write_full
 from costweave.sources.tables import read_table
 
 
@@ -89,6 +92,12 @@ GOODS_V2 = TableSpec(
     ("id",),
 )
 
+#: ``doc_transfers`` after a spec change: a new column for the distance driven.
+TRANSFERS_V2 = dataclasses.replace(
+    PRESET.by_table("doc_transfers"),
+    fields=PRESET.by_table("doc_transfers").fields + (Field("distance", "Расстояние", "double"),),
+)
+
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rewrite a stored table to a changed spec: new columns as typed nulls, changed types cast.
@@ -110,8 +119,16 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Goods conformed to the changed spec (weight as money, a new volumetric weight column)."""
-    return conform(read_table(spark, root, "ref_goods"), GOODS_V2)
+    """Goods and transfers rewritten to their changed specs in a new store, as read back from it.
+
+    ``table_name`` tells the rows of the two tables apart; columns that a table doesn't have are null.
+    """
+    store = scratch_path(spark, "conformed")
+    written = []
+    for spec in (GOODS_V2, TRANSFERS_V2):
+        write_full(conform(read_table(spark, root, spec.table), spec), store, spec)
+        written.append(read_store_table(spark, store, spec).withColumn("table_name", F.lit(spec.table)))
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
 
 
 #: User cascades: deleting goods also deletes their transfer links and movements.

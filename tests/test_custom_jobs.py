@@ -1,5 +1,6 @@
 """The extension-point jobs against brute-force versions."""
 
+import tempfile
 from collections import Counter
 from decimal import Decimal
 
@@ -47,6 +48,18 @@ def test_conform_keeps_values_and_adds_typed_nulls(spark, tiny):
             assert abs(float(r.weight) - g["weight"]) < 1e-4
 
 
+def test_conform_writes_both_tables_to_a_store(spark, tiny, monkeypatch):
+    work = tempfile.mkdtemp(prefix="conformed-")
+    monkeypatch.setattr(C, "scratch_path", lambda *_: work)
+    out = C.conform_schema(spark, tiny)
+    got = Counter(r.table_name for r in out.select("table_name").collect())
+    stored = pq.read_table(f"{tiny}/doc_transfers.parquet").to_pylist()
+    assert got == {"ref_goods": pq.read_metadata(f"{tiny}/ref_goods.parquet").num_rows, "doc_transfers": len(stored)}
+    written = spark.read.parquet(f"{work}/doc_transfers.parquet")
+    assert dict(written.dtypes)["distance"] == "double"
+    assert Counter((r.id, r.number) for r in written.collect()) == Counter((r["id"], r["number"]) for r in stored)
+
+
 def test_user_cascades_match_brute_force(spark, tiny):
     got = {r.table_name: (r.rows_before, r.rows_after) for r in C.custom_cascade_rules(spark, tiny).collect()}
     stones = {(r["object_id"], r["name_metadata"]) for r in pq.read_table(f"{tiny}/deleted_object.parquet").to_pylist()}
