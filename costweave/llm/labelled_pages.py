@@ -48,11 +48,18 @@ def _element(opening: str, inner: str, main: int) -> str:
     return opening[:-1] + f' data-main="{main}">' + inner + "".join(f"</{t}>" for t in reversed(tags))
 
 
+def _control(rng: random.Random) -> str:
+    control = rng.choice(["button", "select", "textarea"])
+    return _element(f"<{control}>", _text(rng), 0)
+
+
 def _furniture(rng: random.Random, opening: str) -> str:
     parts = []
     for _ in range(rng.randint(1, 4)):
         text = _text(rng)
         parts.append(rng.choice([f"<p>{text}</p>", f'<ul><li><a href="#">{text}</a></li></ul>', f"<div>{text}</div>", text]))
+        if rng.random() < 0.2:
+            parts.append(_control(rng))
     return _element(opening, "".join(parts), 0)
 
 
@@ -66,7 +73,7 @@ def labelled_pages(seed: int = 11) -> list[str]:
         inside = [_furniture(rng, f) for f in rng.sample(furniture, rng.randint(0, 2))]
         for _ in range(rng.randint(1, 12)):
             tag = rng.choice(PARAGRAPHS)
-            text = _text(rng)
+            text = _text(rng) + (_control(rng) if rng.random() < 0.1 else "")
             inside.insert(rng.randint(0, len(inside)), f"<{tag}>{text}</{tag}>")
         cut = rng.randint(0, len(outside))
         body = "".join(outside[:cut]) + _element(article, "".join(inside), 1) + "".join(outside[cut:])

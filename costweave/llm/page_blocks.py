@@ -13,7 +13,9 @@ BLOCK_TAGS = frozenset(
     tr ul""".split()
 )
 #: Elements whose text is never page text.
-SILENT_TAGS = frozenset("script style title noscript template textarea select button svg iframe object math".split())
+SILENT_TAGS = frozenset("script style title".split())
+#: Form controls are blocks of their own inside a paragraph; they end where another block starts, even if left open.
+CONTROL_TAGS = frozenset("button select textarea".split())
 #: An open element of this kind ends where one of its own kind starts, unless one of the containers is in between.
 _SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "td": "tr table", "th": "tr table", "tr": "table"}
 _NAMING = ("class", "id", "role", "itemprop")
@@ -54,12 +56,14 @@ class BlockParser(HTMLParser):
             self._silent = tag
         elif tag == "a":
             self._links += 1
-        elif tag == "br":
+        elif tag in ("br", "option"):
             self._text.append(" ")
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS or tag in CONTROL_TAGS:
             self.end_block()
             self._links = 0
-            if self._open[-1][0] == "p":
+            if self._open[-1][0] in CONTROL_TAGS:
+                self._open.pop()
+            if self._open[-1][0] == "p" and tag in BLOCK_TAGS:
                 self._open.pop()
             if containers := _SIBLINGS.get(tag):
                 for i in range(len(self._open) - 1, 0, -1):
@@ -90,7 +94,7 @@ class BlockParser(HTMLParser):
                 self._silent = ""
         elif tag == "a":
             self._links = max(0, self._links - 1)
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS or tag in CONTROL_TAGS:
             self.end_block()
             for i in range(len(self._open) - 1, 0, -1):
                 if self._open[i][0] == tag:

@@ -55,6 +55,7 @@ def test_articles_of_unseen_pages(spark):
         (2, None),
         (3, ""),
         (4, "<script>var a = '<p>x</p>'</script>"),
+        (5, "<article><p>If <math><mi>x</mi></math> is <object>one</object><p>A<button>Copy<p>B<p>C</article>"),
     ]
     found = article_text.extract_articles(spark.createDataFrame(pages, "page_id int, html string"), model)
-    assert [r.text for r in found.orderBy("page_id").collect()] == ["T\nA & B c\nD", "", "", ""]
+    assert [r.text for r in found.orderBy("page_id").collect()] == ["T\nA & B c\nD", "", "", "", "If x is one\nA\nB\nC"]
