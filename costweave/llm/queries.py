@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from costweave.llm import (
     article_text,
     decontamination,
+    filter_audit,
     fuzzy_fingerprints,
     language_id,
     line_dedup,
@@ -129,3 +130,22 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of each document: 90 per cent of its runs of three words in common."""
     docs = read_table(spark, folder, "documents")
     return set_similarity.similarity_classes(docs, size=3, percent=90).drop("text_key", "component")
+
+
+def text_failures() -> dict[str, Column]:
+    """Simple signs of a poor text: few words, many repeated words, many capitals, or symbols of markup and code."""
+    text = F.col("_text")
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    return {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > 5 * F.char_length(text).cast("bigint"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What four text filters and the removal of repeated texts take from each source, in each of their 120 orders."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    counts = filter_audit.failure_counts(docs, labels, text_failures())
+    return filter_audit.filter_orders(counts, "ABCDE")
