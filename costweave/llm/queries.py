@@ -18,6 +18,7 @@ from costweave.llm import (
     filter_audit,
     fuzzy_fingerprints,
     language_id,
+    license_scan,
     line_dedup,
     packing,
     quality_vote,
@@ -149,3 +150,18 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     counts = filter_audit.failure_counts(docs, labels, text_failures())
     return filter_audit.filter_orders(counts, "ABCDE")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names by a short phrase or by most of the words of a notice."""
+    found = license_scan.scan_licenses(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
