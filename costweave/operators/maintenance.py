@@ -8,8 +8,7 @@
   the same batch twice gives the same table;
 * :func:`tombstone_targets` turns tombstones into ``(table, column, id)``
   deletions through each entity's own delete column and its cascade rules;
-* :func:`delete_matching` removes the rows those deletions name;
-* :func:`replace_slices` swaps whole ``(month, type)`` slices of a mart.
+* :func:`delete_matching` removes the rows those deletions name.
 
 Every step is a join (anti, semi or equi); nothing is collected.
 """
@@ -18,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costweave.specs import Registry
@@ -47,10 +46,6 @@ def replace_scope(target: DataFrame, batch: DataFrame, scope: Sequence[str]) ->
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Whole-row upsert: a batch row replaces the stored row with its key; omitted fields stay null."""
-    return replace_scope(target, batch, key)
-
 
 def tombstone_targets(tombstones: DataFrame, registry: Registry, tables: Sequence[str] | None = None) -> DataFrame:
     """Deletions named by tombstones: ``table_name, column_name, object_id`` plus any extra columns.
@@ -98,43 +93,14 @@ def delete_columns(registry: Registry, table_name: str) -> list[str]:
     return list(dict.fromkeys(cols))
 
 
-def delete_matching(
-    table: DataFrame,
-    deletions: DataFrame,
-    table_name: str,
-    columns: Sequence[str],
-    row_epoch: Column | None = None,
-) -> DataFrame:
-    """Rows of ``table`` not named by ``deletions`` (``table_name, column_name, object_id[, epoch]``).
+def delete_matching(table: DataFrame, deletions: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` not named by ``deletions`` (``table_name, column_name, object_id``).
 
     ``columns`` are the columns of this table that deletions can match (see
-    :func:`delete_columns`). With ``row_epoch`` a row is removed only when a
-    matching deletion's ``epoch`` is at least the row's own epoch (a row
-    written after the deletion ran survives).
+    :func:`delete_columns`).
     """
     mine = deletions.filter(F.col("table_name") == table_name)
-    out = table
     for column in columns:
-        ids = mine.filter(F.col("column_name") == column)
-        if row_epoch is None:
-            ids = ids.select(F.col("object_id").alias(column)).distinct()
-            out = out.join(ids, column, "left_anti")
-        else:
-            latest = ids.groupBy(F.col("object_id").alias(column)).agg(F.max("epoch").alias("__del_epoch"))
-            out = (
-                out.join(latest, column, "left")
-                .filter(F.col("__del_epoch").isNull() | (F.col("__del_epoch") < row_epoch))
-                .drop("__del_epoch")
-            )
-    return out
-
-
-def replace_slices(
-    mart: DataFrame, fresh: DataFrame, slices: DataFrame, slice_cols: Sequence[str] = ("month", "type_expense")
-) -> DataFrame:
-    """Swap whole slices of a mart: rows of the listed slices go, the fresh rows come in.
-
-    A listed slice with no fresh rows ends empty.
-    """
-    kept = mart.join(slices.select(*slice_cols).distinct(), list(slice_cols), "left_anti")
-    return kept.unionByName(fresh, allowMissingColumns=True)
+        ids = mine.filter(F.col("column_name") == column).select(F.col("object_id").alias(column)).distinct()
+        table = table.join(ids, column, "left_anti")
+    return table

@@ -115,33 +115,3 @@ def running_count(df: DataFrame, order: Sequence[Column], flag: Column, out: str
         .drop(_TAG, _PART, "__flag", "__local", "__offset")
     )
 
-
-def tag_in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort globally and add ``__tag`` (increasing along the order); checkpoint so tags never change.
-
-    The tags feed :func:`running_count_tagged` without a second sort.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.orderBy(*order).withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
-
-
-def running_count_tagged(df: DataFrame, flag: Column, out: str = "before") -> DataFrame:
-    """:func:`running_count` over rows already tagged by :func:`tag_in_order`."""
-    tagged = df.withColumn("__flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("bigint")).withColumn(
-        _PART, F.shiftright(F.col(_TAG), 33)
-    )
-    per_part = tagged.groupBy(_PART).agg(F.sum("__flag").alias("__part_sum"))
-    offsets = per_part.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum("__part_sum").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("__part_sum")
-    inside = Window.partitionBy(_PART).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("__local", F.coalesce(F.sum("__flag").over(inside), F.lit(0)))
-    return (
-        local.join(F.broadcast(offsets), _PART)
-        .withColumn(out, (F.col("__local") + F.col("__offset")).cast("bigint"))
-        .drop(_PART, "__flag", "__local", "__offset")
-    )

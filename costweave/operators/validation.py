@@ -29,8 +29,6 @@ from costweave.sources.requests import element_fields
 
 _BLANK = r"(?U)^\s*\z"
 _TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
-#: A number without exponent that has a digit other than 0 after the fourth decimal place.
-_TOO_FINE = r"^[^eE]*\.\d{4}\d*[1-9]\d*\z"
 _DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _WHOLE = r"^[+-]?\d+\z"
 _WHOLE_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -42,26 +40,16 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _uuid_sql(text: str) -> str:
-    inner = f"regexp_replace(regexp_replace(lower({text}), {_lit(r'^[{]+|[}]+$')}, ''), '-', '')"
+def uuid_sql(text: str) -> str:
+    """SQL of the canonical lower-case ``8-4-4-4-12`` id from hex text with any case, braces or hyphens; else null."""
+    inner = f"regexp_replace(regexp_replace(lower({text}), {_lit(r'^[{]+|[}]+\z')}, ''), '-', '')"
     parts = ", ".join(f"substring({inner}, {a}, {b})" for a, b in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12)))
-    return f"CASE WHEN {inner} RLIKE {_lit(r'^[0-9a-f]{32}$')} THEN concat_ws('-', {parts}) END"
-
-
-def canonical_uuid(text: Column) -> Column:
-    """Canonical lower-case ``8-4-4-4-12`` id from hex text with any case, braces or hyphens; else null."""
-    inner = F.regexp_replace(F.regexp_replace(F.lower(text), r"^[{]+|[}]+$", ""), "-", "")
-    return F.when(
-        inner.rlike(r"^[0-9a-f]{32}$"),
-        F.concat_ws(
-            "-",
-            F.substring(inner, 1, 8),
-            F.substring(inner, 9, 4),
-            F.substring(inner, 13, 4),
-            F.substring(inner, 17, 4),
-            F.substring(inner, 21, 12),
-        ),
-    )
+    return f"CASE WHEN {inner} RLIKE {_lit(r'^[0-9a-f]{32}\z')} THEN concat_ws('-', {parts}) END"
+
+
+def _digits_sql(number: str) -> str:
+    """The digits of a number from its first to its last one that isn't 0, whatever its exponent; rounding changes them."""
+    return f"regexp_replace(regexp_replace({number}, {_lit(r'[eE].*|[^0-9]')}, ''), {_lit(r'^0+|0+$')}, '')"
 
 
 def field_value_sql(fields: str, f: Field) -> str:
@@ -79,7 +67,7 @@ def coerce_sql(kind: str, raw: str, f: Field) -> tuple[str, str]:
     is_num = f"(startswith({kind}, 'DECIMAL') OR {kind} IN ({numeric}))"
     present = f"({kind} IS NOT NULL AND {kind} <> 'VOID' AND NOT ({is_str} AND {raw} RLIKE {_lit(_BLANK)}))"
     if f.kind == "uuid":
-        value = f"CASE WHEN {is_str} THEN {_uuid_sql(raw)} END"
+        value = f"CASE WHEN {is_str} THEN {uuid_sql(raw)} END"
         ok = f"({value}) IS NOT NULL"
     elif f.kind == "text":
         value = raw
@@ -87,9 +75,10 @@ def coerce_sql(kind: str, raw: str, f: Field) -> tuple[str, str]:
         if f.length is not None:
             ok = f"({ok} AND char_length({raw}) <= {f.length})"
     elif f.kind == "money":
-        shape = f"({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_DOUBLE)} AND NOT {raw} RLIKE {_lit(_TOO_FINE)}"
-        exact = f"try_cast({raw} AS DECIMAL(38,18)) = try_cast({raw} AS DECIMAL(18,4))"
-        value = f"CASE WHEN {shape} AND {exact} THEN try_cast({raw} AS DECIMAL(18,4)) END"
+        shape = f"({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_DOUBLE)}"
+        stored = f"try_cast({raw} AS DECIMAL(18,4))"
+        exact = f"{_digits_sql(raw)} = {_digits_sql(f'CAST({stored} AS STRING)')}"
+        value = f"CASE WHEN {shape} AND {exact} THEN {stored} END"
         ok = f"({value}) IS NOT NULL"
     elif f.kind == "double":
         value = f"CASE WHEN ({is_str} OR {is_num}) AND {raw} RLIKE {_lit(_DOUBLE)} THEN try_cast({raw} AS DOUBLE) END"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from costweave.plans.freight import latest_headers
 from costweave.plans.ingest import ingest, table_counts
 from costweave.plans.registry import PRESET, CascadeRule, Field, TableSpec
 from costweave.session import scratch_path
-from costweave.sources.store import read_store_table, write_full
+from costweave.sources.store import StoreChange, init_store, read_store
 from costweave.sources.tables import read_table
 
 
@@ -102,14 +103,16 @@ TRANSFERS_V2 = dataclasses.replace(
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rewrite a stored table to a changed spec: new columns as typed nulls, changed types cast.
 
-    A value that cannot be represented in its new type becomes null and is
-    counted in ``conform_failures`` (per row), so nothing is lost silently.
+    A value that cannot be represented in its new type becomes null, or loses
+    digits; both are counted in ``conform_failures`` (per row), so nothing is
+    lost silently.
     """
     cols, failures = [], []
     for f in spec.fields:
         if f.name in df.columns:
             cast = F.col(f.name).try_cast(f.spark_type)
-            failures.append(F.when(F.col(f.name).isNotNull() & cast.isNull(), 1).otherwise(0))
+            same = cast.try_cast(df.schema[f.name].dataType).eqNullSafe(F.col(f.name))
+            failures.append(F.when(same, 0).otherwise(1))
             cols.append(cast.alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.spark_type).alias(f.name))
@@ -118,16 +121,23 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols, *audit, failed.alias("conform_failures"))
 
 
+def conform_store(spark: SparkSession, store: str, specs: Iterable[TableSpec]) -> int:
+    """Rewrite stored tables to their changed specs, all at once; returns the store's new version."""
+    change, stored = StoreChange(spark, store), read_store(spark, store)
+    for spec in specs:
+        change.replace(spec, conform(stored[spec.table], spec))
+    return change.publish()
+
+
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """Goods and transfers rewritten to their changed specs in a new store, as read back from it.
 
     ``table_name`` tells the rows of the two tables apart; columns that a table doesn't have are null.
     """
-    store = scratch_path(spark, "conformed")
-    written = []
-    for spec in (GOODS_V2, TRANSFERS_V2):
-        write_full(conform(read_table(spark, root, spec.table), spec), store, spec)
-        written.append(read_store_table(spark, store, spec).withColumn("table_name", F.lit(spec.table)))
+    store, specs = scratch_path(spark, "conformed"), (GOODS_V2, TRANSFERS_V2)
+    init_store(spark, store, {s.table: read_table(spark, root, s.table) for s in specs}, PRESET)
+    conform_store(spark, store, specs)
+    written = [rows.withColumn("table_name", F.lit(name)) for name, rows in read_store(spark, store).items()]
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
 
 

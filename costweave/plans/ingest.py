@@ -25,8 +25,10 @@ would with request-by-request processing.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +40,12 @@ from costweave.operators.maintenance import (
     tombstone_targets,
     unknown_tombstones,
 )
-from costweave.operators.ranking import running_count_tagged, tag_in_order
+from costweave.operators.ranking import running_count
 from costweave.operators.validation import normalize, repeated_keys
 from costweave.plans.registry import PRESET, Registry, TableSpec
+from costweave.session import ensure_checkpoint_dir, scratch_path
 from costweave.sources.requests import packets_of, parse_requests, rows_of
+from costweave.sources.store import subfolders
 
 PACKET_ORDER = ("file_name", "packet_idx")
 QUEUE = "deleted_object"
@@ -66,36 +70,43 @@ def table_map(registry: Registry = PRESET) -> Column:
     return F.create_map(*pairs)
 
 
-@dataclass
 class Validation:
-    """Envelope and row checks of a batch of requests (``file_name, body``)."""
-
-    requests: DataFrame
-    registry: Registry = PRESET
-    parsed: DataFrame = field(init=False)
-    packets: DataFrame = field(init=False)
-    rows: DataFrame = field(init=False)
-    normalized: dict[str, DataFrame] = field(init=False)
-
-    def __post_init__(self):
-        requests = self.requests.select("file_name", "body")
-        # Requests are range-partitioned by file name (which also spreads a few large
-        # input files over many parse tasks), tagged in that order, parsed once and
-        # checkpointed: later steps read the checkpoint and their plans stay small.
-        self.parsed = tag_in_order(parse_requests(requests).drop("body"), [F.col("file_name").asc()])
-        self.packets = envelope_errors(packets_of(self.parsed), self.registry)
-        self.rows = rows_of(self.packets.filter(F.col("error").isNull()))
-        present = {r[0] for r in self.rows.select("entity").distinct().collect()}
-        specs = [s for s in self.registry.specs if s.entity in present]
-
-        def validate(spec: TableSpec) -> DataFrame:
-            rows = self.rows.filter(F.col("entity") == spec.entity)
-            return normalize(rows, spec, keep=("file_name", "packet_idx", "row_idx")).checkpoint(eager=True)
-
-        # One independent job per entity: submit them together so they share the cluster.
-        with ThreadPoolExecutor(max_workers=max(1, min(8, len(specs)))) as pool:
-            done = list(pool.map(validate, specs))
-        self.normalized = {spec.table: df for spec, df in zip(specs, done)}
+    """Envelope and row checks of a batch of requests (``file_name, body``); each check runs when it is first needed."""
+
+    def __init__(self, requests: DataFrame, registry: Registry = PRESET):
+        self.registry = registry
+        ensure_checkpoint_dir(requests.sparkSession)
+        # A few large input files are spread over many parse tasks. Later steps read the checkpoint, not the bodies.
+        bodies = requests.select("file_name", "body").repartition("file_name")
+        self.parsed = parse_requests(bodies).drop("body").checkpoint(eager=True)
+        self.packets = envelope_errors(packets_of(self.parsed), registry)
+
+    @functools.cached_property
+    def routed(self) -> dict[str, DataFrame]:
+        """The raw rows of every table that the requests name, written once and then read table by table."""
+        spark = self.parsed.sparkSession
+        folder = scratch_path(spark, "routed-rows")
+        rows = rows_of(self.packets.filter(F.col("error").isNull()))
+        rows.withColumn("table_name", F.element_at(table_map(self.registry), F.col("entity"))).write.partitionBy(
+            "table_name"
+        ).parquet(folder)
+        present = {name.partition("=")[2] for name in subfolders(spark, folder)}
+        return {s.table: spark.read.parquet(f"{folder}/table_name={s.table}") for s in self.registry.specs if s.table in present}
+
+    def _normalized(self, table: str) -> DataFrame:
+        rows = normalize(self.routed[table], self.spec(table), keep=("file_name", "packet_idx", "row_idx"))
+        return rows.checkpoint(eager=True)
+
+    @functools.cached_property
+    def normalized(self) -> dict[str, DataFrame]:
+        """Typed rows with their ``errors`` for every table that the requests name."""
+        # One independent job per table: submit them together so they share the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(self.routed)))) as pool:
+            return dict(zip(self.routed, pool.map(self._normalized, self.routed)))
+
+    def normalized_table(self, table: str) -> DataFrame | None:
+        """The typed rows of one table; None if the requests don't name it."""
+        return self._normalized(table) if table in self.routed else None
 
     def spec(self, table: str) -> TableSpec:
         return self.registry.by_table(table)
@@ -109,7 +120,7 @@ class Validation:
             dups = repeated_keys(norm, spec, PACKET_ORDER)
             parts.append(failed.unionByName(dups).distinct().withColumn("entity", F.lit(spec.entity)))
         if not parts:
-            return self.rows.sparkSession.createDataFrame(
+            return self.parsed.sparkSession.createDataFrame(
                 [], "file_name string, packet_idx int, row_idx int, entity string"
             )
         out = parts[0]
@@ -142,9 +153,8 @@ class Validation:
         first = fails.groupBy("file_name").agg(
             F.min("packet_idx").alias("first_fail"), F.min_by("kind", "packet_idx").alias("first_kind")
         )
-        s = self.parsed.select("file_name", "parse_ok", "items", "__tag").join(first, "file_name", "left")
+        s = self.parsed.select("file_name", "parse_ok", "items").join(first, "file_name", "left")
         return s.select(
-            "__tag",
             "file_name",
             "parse_ok",
             "items",
@@ -169,8 +179,8 @@ def load_report_of(summary: DataFrame) -> DataFrame:
 
 def with_epochs(summary: DataFrame) -> DataFrame:
     """Add ``epoch`` = 1 + number of complete requests before this one (file-name order)."""
-    counted = running_count_tagged(summary, F.col("complete"), "complete_before")
-    return counted.withColumn("epoch", F.col("complete_before") + 1).drop("complete_before", "__tag").checkpoint(eager=True)
+    counted = running_count(summary, [F.col("file_name").asc()], F.col("complete"), "complete_before")
+    return counted.withColumn("epoch", F.col("complete_before") + 1).drop("complete_before").checkpoint(eager=True)
 
 
 def applied_rows(v: Validation, summary: DataFrame, table: str) -> DataFrame:
@@ -184,6 +194,11 @@ def applied_rows(v: Validation, summary: DataFrame, table: str) -> DataFrame:
     )
 
 
+#: Given a table's name, its stored rows, the batch's rows for it (or None) and the deletions that may hit it, with columns
+#: ``column_name, object_id``: the stored rows to work on.
+Narrow = Callable[[str, DataFrame, DataFrame | None, DataFrame], DataFrame]
+
+
 @dataclass
 class IngestOutcome:
     """The state after a batch and what changed on the way."""
@@ -217,12 +232,15 @@ def ingest(
     loaded_at: dt.datetime,
     registry: Registry = PRESET,
     apply_tombstones: bool = True,
+    narrow: Narrow | None = None,
 ) -> IngestOutcome:
     """Apply a batch of requests (``file_name, body``) to the ``stored`` tables.
 
     ``stored`` maps table names to their current content (missing tables
     start empty). With ``apply_tombstones=False`` (a first load) tombstones
     stay queued. ``loaded_at`` stamps ``created_at`` of every written row.
+    ``narrow`` may leave out stored rows that the batch can't change; the
+    resulting tables then lack them too.
     """
     spark = requests.sparkSession
     v = Validation(requests, registry)
@@ -263,7 +281,13 @@ def ingest(
     def settle(table: str) -> DataFrame:
         """Every stored and new row of one table, flagged as replaced, deleted or kept."""
         spec = registry.by_table(table)
-        base = _conform(stored[table], spec) if table in stored else _empty(spark, spec)
+        if table not in stored:
+            base = _empty(spark, spec)
+        elif narrow is None:
+            base = _conform(stored[table], spec)
+        else:
+            own = deletions.filter(F.col("table_name") == table)
+            base = _conform(narrow(table, stored[table], batches.get(table), own), spec)
         base = base.withColumn("__epoch", F.lit(0).cast("bigint"))
         if table in batches:
             batch = _conform(batches[table], spec, ("epoch",)).withColumnRenamed("epoch", "__epoch")

@@ -25,11 +25,11 @@ from costweave.plans.ingest import (
     with_epochs,
 )
 from costweave.plans.registry import PRESET
+from costweave.plans.store_jobs import apply_to_store
 from costweave.session import scratch_path
 from costweave.sources.requests import text_rows_of
 from costweave.sources.store import init_store, read_store
 from costweave.sources.tables import read_table
-from costweave.streaming.ingest_stream import apply_to_store
 
 #: Stored tables a batch of requests is applied to.
 INGEST_TABLES = (
@@ -82,14 +82,14 @@ def packets_route(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed transfer headers from the change packets, with the columns failing validation."""
-    v = _validation(spark, root)
-    if "doc_transfers" not in v.normalized:
+    rows = _validation(spark, root).normalized_table("doc_transfers")
+    if rows is None:
         spec = PRESET.by_table("doc_transfers")
         return spark.createDataFrame([], "file_name string, packet_idx int, row_idx int").select(
             "*", *[F.lit(None).cast(f.spark_type).alias(f.name) for f in spec.fields],
             F.array().cast("array<string>").alias("errors"),
         )
-    return v.normalized["doc_transfers"]
+    return rows
 
 
 def rows_rejected(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
     """
     work = scratch_path(spark, "ingest")
     store = f"{work}/store"
-    init_store(store, _stored(spark, root))
+    init_store(spark, store, _stored(spark, root), PRESET)
     requests = change_requests(spark, root)
     outcome = apply_to_store(spark, requests, store, PRESET, load_time(requests))
     load_report_of(outcome.summary).write.parquet(f"{work}/load_report")

@@ -21,9 +21,9 @@ from costweave.operators.maintenance import (
 )
 from costweave.plans.ingest import IngestOutcome, ingest, table_counts
 from costweave.plans.registry import PRESET, Registry
+from costweave.plans.store_jobs import TouchedPartitions
 from costweave.session import scratch_path
-from costweave.sources import store as st
-from costweave.sources.store import init_store, read_store
+from costweave.sources.store import StoreChange, init_store, partition_column, read_store
 from costweave.sources.requests import read_change_files
 from costweave.sources.tables import read_table
 
@@ -35,8 +35,7 @@ def first_load(
 ) -> IngestOutcome:
     """Load change requests into an empty store; tombstones are stored in the queue, not applied."""
     outcome = ingest(requests, {}, loaded_at, registry, apply_tombstones=False)
-    for name, df in outcome.tables.items():
-        st.write_full(df, store, registry.by_table(name))
+    init_store(requests.sparkSession, store, outcome.tables, registry)
     return outcome
 
 
@@ -55,34 +54,37 @@ def replace_scopes_in_store(
     spark: SparkSession, store: str, table: str, batch: DataFrame, registry: Registry = PRESET
 ) -> DataFrame:
     """Replace every scope named by ``batch`` in a stored table; repeating the call changes nothing."""
-    spec = registry.by_table(table)
-    current = st.read_store_table(spark, store, spec)
-    scope = list(spec.scope_columns)
-    final = replace_scope(current, batch, scope).checkpoint(eager=True)
-    replaced = current.join(batch.select(*scope).distinct(), scope, "left_semi")
-    st.write_changed(final, replaced.unionByName(batch, allowMissingColumns=True), store, spec)
-    return st.read_store_table(spark, store, spec)
+    spec, touched = registry.by_table(table), TouchedPartitions(registry)
+    no_deletions = spark.createDataFrame([], "column_name string, object_id string")
+    current = touched(table, read_store(spark, store, with_partitions=True)[table], batch, no_deletions)
+    rows = replace_scope(current.drop(partition_column(spec)), batch, spec.scope_columns)
+    change = StoreChange(spark, store)
+    change.rewrite(spec, rows, touched.values[table])
+    change.publish()
+    return read_store(spark, store)[table]
 
 
 def drain_queue(spark: SparkSession, store: str, registry: Registry = PRESET) -> DataFrame:
     """Apply every queued tombstone with its one-level cascades, then empty the queue.
 
     All tombstones apply against the tables as they are; tombstones of
-    unknown entities are returned as rejected. Data tables are written first
-    and the queue last, so a run cut short repeats its deletes.
+    unknown entities are returned as rejected. Only partitions with deleted
+    rows are written again, and all tables change at once.
     """
-    tables = read_store(spark, store, registry)
+    tables, touched = read_store(spark, store, with_partitions=True), TouchedPartitions(registry)
     stones = tables[QUEUE].select("object_id", "name_metadata").distinct().checkpoint(eager=True)
     deletions = tombstone_targets(stones, registry, list(tables)).checkpoint(eager=True)
-    for name, df in tables.items():
-        cols = delete_columns(registry, name)
+    change = StoreChange(spark, store)
+    for name, stored in tables.items():
+        cols, spec = delete_columns(registry, name), registry.by_table(name)
         if name == QUEUE or not cols:
             continue
-        final = delete_matching(df, deletions, name, cols).checkpoint(eager=True)
-        gone = df.join(final.select(*registry.by_table(name).key).distinct(), list(registry.by_table(name).key), "left_anti")
-        st.write_changed(final, gone, store, registry.by_table(name))
-    queue = tables[QUEUE].checkpoint(eager=True)
-    st.write_changed(queue.limit(0), queue, store, registry.by_table(QUEUE))
+        own = touched(name, stored, None, deletions.filter(F.col("table_name") == name)).drop(partition_column(spec))
+        if touched.values[name]:
+            change.rewrite(spec, delete_matching(own, deletions, name, cols), touched.values[name])
+    queue = registry.by_table(QUEUE)
+    change.replace(queue, tables[QUEUE].drop(partition_column(queue)).limit(0))
+    change.publish()
     return unknown_tombstones(stones, registry)
 
 
@@ -103,7 +105,7 @@ def replace_transfer_goods_lists(spark: SparkSession, root: str) -> DataFrame:
     from costweave.plans.ingest_jobs import apply_packets
 
     store = scratch_path(spark, "scopes")
-    init_store(store, {"doc_link_goods_transfers": read_table(spark, root, "doc_link_goods_transfers")})
+    init_store(spark, store, {"doc_link_goods_transfers": read_table(spark, root, "doc_link_goods_transfers")}, PRESET)
     batch = apply_packets(spark, root).select("transfer_id", "goods_id").checkpoint(eager=True)
     replace_scopes_in_store(spark, store, "doc_link_goods_transfers", batch)
     return replace_scopes_in_store(spark, store, "doc_link_goods_transfers", batch).select("transfer_id", "goods_id")
@@ -115,7 +117,7 @@ CASCADE_TABLES = ("doc_transfers", "doc_link_goods_transfers", "reg_goods_locati
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     """Sizes of the five tables before and after draining the queue with cascades (written to a store)."""
     store = scratch_path(spark, "cascade")
-    init_store(store, {n: read_table(spark, root, n) for n in (*CASCADE_TABLES, QUEUE)})
+    init_store(spark, store, {n: read_table(spark, root, n) for n in (*CASCADE_TABLES, QUEUE)}, PRESET)
     before = table_counts(read_store(spark, store)).withColumnRenamed("row_count", "rows_before")
     before = before.checkpoint(eager=True)
     drain_queue(spark, store)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import ingest_model
 from costweave.plans import custom_jobs as C
 from costweave.plans.registry import PRESET
+from costweave.sources.store import read_store
 
 
 def test_custom_allocation_adds_up_and_follows_weights(spark, tiny):
@@ -55,7 +56,7 @@ def test_conform_writes_both_tables_to_a_store(spark, tiny, monkeypatch):
     got = Counter(r.table_name for r in out.select("table_name").collect())
     stored = pq.read_table(f"{tiny}/doc_transfers.parquet").to_pylist()
     assert got == {"ref_goods": pq.read_metadata(f"{tiny}/ref_goods.parquet").num_rows, "doc_transfers": len(stored)}
-    written = spark.read.parquet(f"{work}/doc_transfers.parquet")
+    written = read_store(spark, work)["doc_transfers"]
     assert dict(written.dtypes)["distance"] == "double"
     assert Counter((r.id, r.number) for r in written.collect()) == Counter((r["id"], r["number"]) for r in stored)
 
@@ -79,3 +80,9 @@ def test_user_cascades_match_brute_force(spark, tiny):
         kept = [r for r in rows if not any(r.get(c) == o for c, o in targets)]
         assert (before, after) == (len(rows), len(kept)), table
     assert set(got) == {"ref_goods", "doc_transfers", "doc_link_goods_transfers", "reg_goods_location", "reg_direct_expenses"}
+
+
+def test_lost_digits_are_counted(spark):
+    goods = spark.createDataFrame([("a", 1.23456789), ("b", 1.5), ("c", 1e20), ("d", None)], "id string, weight double")
+    got = {r.id: (r.weight, r.conform_failures) for r in C.conform(goods, C.GOODS_V2).collect()}
+    assert got == {"a": (Decimal("1.2346"), 1), "b": (Decimal("1.5"), 0), "c": (None, 1), "d": (None, 0)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costweave.functions.months import month_bounds, month_calendar, month_report
-from costweave.operators.validation import canonical_uuid
+from costweave.operators.validation import uuid_sql
 from costweave.plans.reports import scan_month
 
 
@@ -28,7 +28,7 @@ def test_canonical_ids(spark):
         ("not an id", None),
     ]
     df = spark.createDataFrame([(a,) for a, _ in cases], "t string")
-    got = [r[0] for r in df.select(canonical_uuid(F.col("t"))).collect()]
+    got = [r[0] for r in df.select(F.expr(uuid_sql("t"))).collect()]
     assert got == [b for _, b in cases]
 
 

@@ -10,8 +10,8 @@ from costweave.plans import ingest_jobs
 from costweave.plans.ingest import table_counts
 from costweave.plans.ingest_jobs import tombstone_delete
 from costweave.plans.load_jobs import drain_queue, load_folder, replace_scopes_in_store
-from costweave.plans.registry import TOMBSTONE_ENTITY
-from costweave.sources.store import init_store, read_store
+from costweave.plans.registry import PRESET, TOMBSTONE_ENTITY
+from costweave.sources.store import init_store, read_store, stored_tables
 from costweave.sources.tables import read_table
 
 T = "Документ.тп_ПеремещениеТовара"
@@ -48,18 +48,19 @@ def test_load_folder_skips_bad_files_and_keeps_tombstones(spark):
     assert {(r.transfer_id, r.goods_id) for r in tables["doc_link_goods_transfers"].collect()} == {(TR, G[2])}
     assert tables["doc_transfers"].count() == 1
     assert [(r.object_id, r.name_metadata) for r in tables["deleted_object"].collect()] == [(TR, T)]
-    assert os.path.isdir(os.path.join(store, "doc_transfers.parquet", "month=2024-03-01"))
+    assert list(stored_tables(spark, store)["doc_transfers"].folders) == ["month=2024-03-01"]
 
     drain_queue(spark, store)
     after = read_store(spark, store)
     assert after["doc_transfers"].count() == 0 and after["doc_link_goods_transfers"].count() == 0
     assert after["deleted_object"].count() == 0
+    assert stored_tables(spark, store)["doc_transfers"].folders == {}
 
 
 def test_scope_replacement_is_repeatable(spark, tiny):
     store = tempfile.mkdtemp(prefix="store-")
     links = read_table(spark, tiny, "doc_link_goods_transfers")
-    init_store(store, {"doc_link_goods_transfers": links})
+    init_store(spark, store, {"doc_link_goods_transfers": links}, PRESET)
     some = links.select("transfer_id").distinct().orderBy("transfer_id").limit(3)
     batch = some.select("transfer_id", F.lit(G[3]).alias("goods_id"))
     once = sorted(replace_scopes_in_store(spark, store, "doc_link_goods_transfers", batch).collect())
