@@ -39,15 +39,19 @@ def first_load(
     return outcome
 
 
-def load_folder(spark: SparkSession, folder: str, store: str, registry: Registry = PRESET) -> IngestOutcome:
+def load_folder(spark: SparkSession, folder: str, store: str, log: str, registry: Registry = PRESET) -> IngestOutcome:
     """First load from a folder of ``*.json`` change files (file-name order).
 
-    Files that cannot be read are skipped; a body that is not valid JSON is
-    reported as malformed in the load report of the outcome.
+    Files that cannot be read are skipped and listed in the table ``log`` with their ``reason``: ``not_utf8``, or
+    ``malformed`` for a body that isn't a JSON list. The others load, whatever their packets hold.
     """
     requests = read_change_files(spark, folder)
     stamp = requests.agg(F.max("received_at")).first()[0] or dt.datetime.now(dt.timezone.utc)
-    return first_load(requests, store, stamp, registry)
+    outcome = first_load(requests.where(F.col("body").isNotNull()), store, stamp, registry)
+    not_utf8 = requests.where(F.col("body").isNull()).select("file_name", F.lit("not_utf8").alias("reason"))
+    malformed = outcome.report.where("error_kind = 'malformed'").select("file_name", F.col("error_kind").alias("reason"))
+    not_utf8.unionByName(malformed).write.mode("overwrite").parquet(log)
+    return outcome
 
 
 def replace_scopes_in_store(

@@ -23,19 +23,26 @@ def _key_path(key: str) -> str:
     return f'$["{key}"]'
 
 
+#: Columns of Spark's source for whole files.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def requests_of_files(files: DataFrame) -> DataFrame:
+    """Whole files as requests ``file_name, body, received_at``; ``body`` is null unless the bytes are valid UTF-8."""
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("modificationTime").alias("received_at"),
+    )
+
+
 def read_change_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.json`` file directly inside ``folder`` as one request: ``file_name, body, received_at``.
 
-    The glob is part of the path so that sub-folders are not scanned; files
-    that cannot be read are skipped. Each file is read whole by one task;
-    parallelism comes from the number of files.
+    The glob is part of the path so that sub-folders are not scanned. Each file is read whole by one task; parallelism
+    comes from the number of files. Bytes are never replaced or dropped: see :func:`requests_of_files`.
     """
-    raw = spark.read.option("ignoreCorruptFiles", "true").text(f"{folder.rstrip('/')}/*.json", wholetext=True)
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
+    return requests_of_files(spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.json"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

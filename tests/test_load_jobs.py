@@ -25,7 +25,7 @@ def _packet(entity, rows):
 
 
 def test_load_folder_skips_bad_files_and_keeps_tombstones(spark):
-    # Change files made up for the test; one is not JSON.
+    # Change files made up for the test; one is not JSON, one has another encoding.
     folder = tempfile.mkdtemp(prefix="landing-")
     files = {
         "01.json": [_packet(T, [{"Ссылка": TR, "Дата": "2024-03-05T10:00:00"}]), _packet(LINKS, [{"СсылкаДокумента": TR, "Товар": g} for g in G[:2]])],
@@ -40,8 +40,12 @@ def test_load_folder_skips_bad_files_and_keeps_tombstones(spark):
     os.makedirs(os.path.join(folder, "sub"))
     with open(os.path.join(folder, "sub", "05.json"), "w", encoding="utf-8") as fh:
         fh.write("[]")
-    store = tempfile.mkdtemp(prefix="store-")
-    outcome = load_folder(spark, folder, store)
+    with open(os.path.join(folder, "05.json"), "w", encoding="cp1251") as fh:
+        json.dump(files["01.json"], fh, ensure_ascii=False)
+    store, log = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="log-")
+    outcome = load_folder(spark, folder, store, log)
+    skipped = {(r.file_name, r.reason) for r in spark.read.parquet(log).collect()}
+    assert skipped == {("04.json", "malformed"), ("05.json", "not_utf8")}
     report = {r.file_name: r.status for r in outcome.report.collect()}
     assert report == {"01.json": "ok", "02.json": "ok", "03.json": "ok", "04.json": "error"}
     tables = read_store(spark, store)
