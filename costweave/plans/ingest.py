@@ -216,7 +216,7 @@ def _empty(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema())
 
 
-def _conform(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+def conform_rows(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """The spec's columns in order (missing ones null), ``created_at``, then any ``extra`` columns."""
     cols = [
         (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.spark_type).alias(f.name)
@@ -226,6 +226,12 @@ def _conform(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> Dat
     return df.select(*cols, audit.cast("timestamp").alias("created_at"), *extra)
 
 
+def tombstones_by_epoch(stored: DataFrame, queued: DataFrame | None, spec: TableSpec) -> DataFrame:
+    """All tombstones with the ``epoch`` at whose end they run: 1 for stored ones, their request's for ``queued`` ones."""
+    instances = stored.withColumn("epoch", F.lit(1).cast("bigint"))
+    return instances if queued is None else instances.unionByName(conform_rows(queued, spec, ("epoch",)))
+
+
 def ingest(
     requests: DataFrame,
     stored: dict[str, DataFrame],
@@ -257,12 +263,9 @@ def ingest(
         else:
             batches[table] = latest_per_scope(rows, spec.scope_columns, PACKET_ORDER)
 
-    # The queue: stored tombstones run at epoch 1, queued ones at their request's epoch.
     queue_spec = registry.by_table(QUEUE)
-    stored_queue = _conform(stored[QUEUE], queue_spec) if QUEUE in stored else _empty(spark, queue_spec)
-    instances = stored_queue.withColumn("epoch", F.lit(1).cast("bigint"))
-    if QUEUE in batches:
-        instances = instances.unionByName(_conform(batches[QUEUE], queue_spec, ("epoch",)))
+    stored_queue = conform_rows(stored[QUEUE], queue_spec) if QUEUE in stored else _empty(spark, queue_spec)
+    instances = tombstones_by_epoch(stored_queue, batches.get(QUEUE), queue_spec)
     if apply_tombstones:
         consumed = instances.filter(F.col("epoch") <= F.lit(complete_total))
         remaining = instances.filter(F.col("epoch") > F.lit(complete_total))
@@ -284,13 +287,13 @@ def ingest(
         if table not in stored:
             base = _empty(spark, spec)
         elif narrow is None:
-            base = _conform(stored[table], spec)
+            base = conform_rows(stored[table], spec)
         else:
             own = deletions.filter(F.col("table_name") == table)
-            base = _conform(narrow(table, stored[table], batches.get(table), own), spec)
+            base = conform_rows(narrow(table, stored[table], batches.get(table), own), spec)
         base = base.withColumn("__epoch", F.lit(0).cast("bigint"))
         if table in batches:
-            batch = _conform(batches[table], spec, ("epoch",)).withColumnRenamed("epoch", "__epoch")
+            batch = conform_rows(batches[table], spec, ("epoch",)).withColumnRenamed("epoch", "__epoch")
             scopes = batch.select(*spec.scope_columns).distinct().withColumn("__named", F.lit(True))
             base = base.join(scopes, list(spec.scope_columns), "left").select(
                 *base.columns, F.coalesce(F.col("__named"), F.lit(False)).alias("__replaced")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from costweave.operators.maintenance import latest_per_scope, replace_scope, unknown_tombstones
 from costweave.plans.ingest import (
+    PACKET_ORDER,
     QUEUE,
     Validation,
     affected_months_of,
@@ -103,6 +104,33 @@ def accept_prefix(spark: SparkSession, root: str) -> DataFrame:
     return s.select("file_name", F.col("items").alias("packets"), "applied_packets", "complete")
 
 
+def lost_changes_of(v: Validation) -> DataFrame:
+    """Objects whose last packet didn't apply: ``entity, object_id, file_name, packet_idx, reason, last_applied_file``.
+
+    A row names the object in its entity's scope column (or first key column); rows without a valid id name none. The
+    reason is ``invalid`` for the first invalid packet of a request and ``skipped`` for those after it.
+    """
+    schema = "entity string, object_id string, file_name string, packet_idx int"
+    named = v.parsed.sparkSession.createDataFrame([], schema)
+    for table, rows in v.normalized.items():
+        spec = v.spec(table)
+        ids = rows.select(F.lit(spec.entity).alias("entity"), F.col(spec.delete_column).alias("object_id"), *PACKET_ORDER)
+        named = named.unionByName(ids.where(F.col("object_id").isNotNull()).distinct())
+    gate = v.summary().select("file_name", "applied_packets", "failed_packet")
+    applied = F.col("packet_idx") < F.col("applied_packets")
+    reason = F.when(F.col("packet_idx") == F.col("failed_packet"), "invalid").otherwise("skipped")
+    packet = F.struct(*PACKET_ORDER, F.when(~applied, reason).alias("reason"))
+    last = named.join(gate, "file_name").groupBy("entity", "object_id").agg(
+        F.max(packet).alias("last"), F.max(F.when(applied, F.col("file_name"))).alias("last_applied_file")
+    )
+    return last.where("last.reason is not null").select("entity", "object_id", "last.*", "last_applied_file")
+
+
+def lost_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Objects whose newest change never reached the stored tables, with the packet that failed or was skipped."""
+    return lost_changes_of(_validation(spark, root))
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per request: ok or error, packet count, first failing packet and the kind of error."""
     return load_report_of(_validation(spark, root).summary())
@@ -217,6 +245,7 @@ __all__ = [
     "apply_packets",
     "ingest_requests",
     "load_report",
+    "lost_changes",
     "normalize_rows",
     "packets_rejected",
     "packets_route",
