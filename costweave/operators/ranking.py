@@ -115,3 +115,31 @@ def running_count(df: DataFrame, order: Sequence[Column], flag: Column, out: str
         .drop(_TAG, _PART, "__flag", "__local", "__offset")
     )
 
+
+
+def with_next(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: Column, out: str = "next") -> DataFrame:
+    """Add ``out`` = ``value`` of the next row of the same group in ``order`` (a total order); null for its last row.
+
+    ``value`` must not be null. Rows are sorted globally, so a hot group spans several tasks; only the first row of each
+    sorted partition is handed to the partition before it, in a table with one row per partition. Group columns may be
+    null.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.withColumn("__value", value)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in group], *order)
+        .withColumn(_TAG, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn(_PART, F.shiftright(F.col(_TAG), 33))
+    )
+    own = F.struct(*[F.col(c) for c in group])
+    heads = tagged.groupBy(_PART).agg(F.min_by(F.struct(own.alias("group"), F.col("__value").alias("value")), _TAG).alias("__head"))
+    follow = heads.select(_PART, F.lead("__head").over(Window.orderBy(_PART)).alias("__follow"))
+    inside = F.lead("__value").over(Window.partitionBy(_PART, *group).orderBy(_TAG))
+    across = F.when(F.col("__follow.group").eqNullSafe(own), F.col("__follow.value"))
+    return (
+        tagged.withColumn("__inside", inside)
+        .join(F.broadcast(follow), _PART)
+        .withColumn(out, F.coalesce("__inside", across))
+        .drop(_TAG, _PART, "__value", "__inside", "__follow")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costweave.operators.ranking import number_rows
+from costweave.operators.ranking import with_next
 
 
 def unchanged_periods(events: DataFrame, key: str, at: str, state: str) -> DataFrame:
@@ -15,12 +15,14 @@ def unchanged_periods(events: DataFrame, key: str, at: str, state: str) -> DataF
     beginning, a null state means that there is nothing. States are compared with nulls equal; runs of nothing aren't
     returned, and ``until`` is null for the last run.
 
-    Neighbours are found by joining on places, not in a window, so a key with any number of events is spread over tasks.
+    A key may have any number of events: neighbours are found in a global sort, not in a window over each key.
     """
-    order = [F.col(at).asc_nulls_first()]
-    placed = number_rows(events.select(key, at, state), [key], order, "place")
-    before = placed.select(key, (F.col("place") + 1).alias("place"), F.col(state).alias("old"))
-    starts = placed.join(before, [key, "place"], "left").where(~F.col(state).eqNullSafe(F.col("old"))).select(key, at, state)
-    placed = number_rows(starts, [key], order, "place")
-    after = placed.select(key, (F.col("place") - 1).alias("place"), F.col(at).alias("until"))
-    return placed.join(after, [key, "place"], "left").where(F.col(state).isNotNull()).select(key, at, state, "until")
+    named = events.select(key, F.struct(at).alias("__at"), F.struct(state).alias("__state"))
+    moment = f"__at.{at}"
+    seen = with_next(named, [key], [F.col(moment).desc_nulls_last()], F.col("__state"), "__old")
+    old = F.coalesce(F.col("__old"), F.struct(F.lit(None).cast(events.schema[state].dataType).alias(state)))
+    starts = seen.where(~F.col("__state").eqNullSafe(old)).drop("__old")
+    runs = with_next(starts, [key], [F.col(moment).asc_nulls_first()], F.col("__at"), "__until")
+    return runs.where(F.col(f"__state.{state}").isNotNull()).select(
+        key, moment, f"__state.{state}", F.col(f"__until.{at}").alias("until")
+    )

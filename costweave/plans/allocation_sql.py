@@ -157,6 +157,9 @@ mart AS (
 _BASE_REGISTRAR = "WITH " + _LINES + _RULES.replace("{basis}", "registrar")
 _BASE_LINE = "WITH " + _LINES + _RULES.replace("{basis}", "line")
 
+#: Common tables up to ``alloc``, the amounts per expense line and pool row; a statement may follow.
+ALLOCATED_ROWS_SQL = _BASE_REGISTRAR
+
 EXPENSE_TOTALS_SQL = (
     "WITH " + _LINES + "\nSELECT type_expense, registrar_id, cost_category_id, goods_doc_id, date, amount, rows "
     "FROM lines"

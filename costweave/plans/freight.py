@@ -13,9 +13,10 @@ allocation weight; goods without a value take no part.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.functions.months import month_start
@@ -214,33 +215,48 @@ def warehouse_pool(t: CostingTables, status: int = DISPATCHED) -> DataFrame:
     )
 
 
-def general_pool(t: CostingTables, loading: str = TRUCK_LOADING, home: str = HOME_COUNTRY) -> DataFrame:
-    """Valued goods on export loadings: ``month, transfer_id, goods_id, weight, department_id``.
+def export_loadings(
+    t: CostingTables,
+    loading: str = TRUCK_LOADING,
+    home: str = HOME_COUNTRY,
+    spelling: Callable[[Column], Column] = lambda text: text,
+) -> DataFrame:
+    """Truck loadings that leave the home country for a warehouse in a named other one.
 
-    Transfers (latest header per id) of exactly the loading type, from a
-    warehouse in the home country to a warehouse in a named other country.
-    Names compare exactly: case and blanks matter, a null name never matches.
+    Latest header per id: ``transfer_id, month, department_id`` (the sender's), ``type_transfer, out_country,
+    in_country``. Names compare exactly, case and blanks included, after ``spelling`` is applied to stored and wanted
+    ones; a null name never matches.
     """
     countries = maybe_broadcast(t.countries.select(F.col("id").alias("country_id"), F.col("name").alias("country")))
     places = t.warehouses.select(F.col("id").alias("warehouse_id"), "country_id", "department_id").join(
         countries, ["country_id"]
     )
     origin = maybe_broadcast(
-        places.filter(F.col("country") == home).select(
-            F.col("warehouse_id").alias("out_warehouse_id"), "department_id"
+        places.filter(spelling(F.col("country")) == spelling(F.lit(home))).select(
+            F.col("warehouse_id").alias("out_warehouse_id"), "department_id", F.col("country").alias("out_country")
         )
     )
     destination = maybe_broadcast(
-        places.filter(F.col("country") != home).select(F.col("warehouse_id").alias("in_warehouse_id"))
+        places.filter(spelling(F.col("country")) != spelling(F.lit(home))).select(
+            F.col("warehouse_id").alias("in_warehouse_id"), F.col("country").alias("in_country")
+        )
     )
-    loadings = (
+    return (
         latest_headers(t.transfers)
-        .filter(F.col("type_transfer") == loading)
-        .select(F.col("id").alias("transfer_id"), "date", "out_warehouse_id", "in_warehouse_id")
+        .filter(spelling(F.col("type_transfer")) == spelling(F.lit(loading)))
+        .select(F.col("id").alias("transfer_id"), "date", "type_transfer", "out_warehouse_id", "in_warehouse_id")
         .join(origin, "out_warehouse_id")
         .join(destination, "in_warehouse_id")
-        .select("transfer_id", month_start(F.col("date")).alias("month"), "department_id")
+        .select(
+            "transfer_id", month_start(F.col("date")).alias("month"), "department_id",
+            "type_transfer", "out_country", "in_country",
+        )
     )
+
+
+def general_pool(t: CostingTables, loading: str = TRUCK_LOADING, home: str = HOME_COUNTRY) -> DataFrame:
+    """Valued goods on :func:`export_loadings`: ``month, transfer_id, goods_id, weight, department_id``."""
+    loadings = export_loadings(t, loading, home).select("transfer_id", "month", "department_id")
     valued = t.goods.filter(F.col("amount").isNotNull()).select(
         F.col("id").alias("goods_id"), F.col("amount").alias("weight")
     )

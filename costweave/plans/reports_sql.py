@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from costweave.plans.allocation_sql import EXPENSE_TOTALS_SQL, RECALCULATED_MART_SQL
+from costweave.plans.allocation_sql import ALLOCATED_ROWS_SQL, EXPENSE_TOTALS_SQL, RECALCULATED_MART_SQL
 
-_MART = "WITH mart_rows AS (" + RECALCULATED_MART_SQL + ")\n"
+_MART = "WITH mart_rows AS (" + RECALCULATED_MART_SQL + ")"
 
 LANDED_COST_SQL = _MART + """
 SELECT m.goods_id,
@@ -131,3 +131,81 @@ changes AS (
 )
 SELECT month, calculated_at, latest_change FROM latest LEFT JOIN runs USING (month)
 WHERE calculated_at IS NULL OR calculated_at < latest_change"""
+
+MONTH_END_STOCK_SQL = """
+WITH months AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+last AS (
+    SELECT m.month, g.*, row_number() OVER (
+        PARTITION BY m.month, g.goods_id ORDER BY g.date DESC, g.registrar_type DESC, g.registrar_id DESC) AS rn
+    FROM months m JOIN reg_goods_location g ON g.date < m.month + INTERVAL 1 MONTH)
+SELECT l.warehouse_id, l.month, count(*) AS goods, CAST(coalesce(sum(r.amount), 0) AS DECIMAL(28,4)) AS value,
+       min(l.date) AS oldest_arrival
+FROM last l LEFT JOIN ref_goods r ON r.id = l.goods_id
+WHERE rn = 1 AND goods_status = 1 AND warehouse_id IS NOT NULL GROUP BY l.warehouse_id, l.month"""
+
+TRANSIT_TIMES_SQL = """
+WITH steps AS (
+    SELECT *, lead(goods_status) OVER w AS then_status, lead(warehouse_id) OVER w AS then_warehouse, lead(date) OVER w AS then_date
+    FROM reg_goods_location WHERE goods_status IN (1, 2)
+    WINDOW w AS (PARTITION BY goods_id ORDER BY date, registrar_type, registrar_id)),
+legs AS (
+    SELECT sender_warehouse_id, CASE WHEN then_status = 1 THEN then_warehouse END AS to_warehouse_id,
+           CAST(date_trunc('month', date) AS DATE) AS month, then_status,
+           CASE WHEN then_status = 1 THEN epoch_us(then_date) - epoch_us(date) END / 86400000000 AS days
+    FROM steps WHERE goods_status = 2)
+SELECT sender_warehouse_id, to_warehouse_id, month, count(*) AS legs, count(days) AS arrived,
+       count(*) FILTER (WHERE then_status IS NULL) AS under_way, quantile_cont(days, 0.5) AS median_days,
+       list_sort(list(days) FILTER (WHERE days IS NOT NULL))[(9 * count(days) + 9) // 10] AS p90_days
+FROM legs GROUP BY ALL"""
+
+_USABLE = "CASE WHEN g.weight > 0 AND isfinite(g.weight) THEN g.weight END"
+
+COST_PER_KG_SQL = _MART + """,
+costs AS (
+    SELECT goods_id, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(amount) AS DECIMAL(28,4)) AS cost
+    FROM mart_rows GROUP BY ALL),
+weighed AS (
+    SELECT g.client_id, c.*, g.weight, """ + _USABLE + """ AS kg FROM costs c LEFT JOIN ref_goods g ON g.id = c.goods_id)
+SELECT client_id, month, goods_id, cost, weight, CAST(cost AS DOUBLE) / kg AS cost_per_kg,
+       CAST(sum(cost) FILTER (WHERE kg IS NOT NULL) OVER c AS DOUBLE) / sum(kg) OVER c AS client_cost_per_kg
+FROM weighed WINDOW c AS (PARTITION BY client_id, month)"""
+
+TRANSFER_COSTS_SQL = ALLOCATED_ROWS_SQL + """,
+costs AS (
+    SELECT CASE WHEN type_expense = 'Прямые расходы' THEN goods_doc_id ELSE pool_ref END AS transfer_id, type_expense, allocated
+    FROM alloc WHERE date >= TIMESTAMP '2022-01-01' AND date < TIMESTAMP '2026-01-01'),
+sums AS (
+    SELECT transfer_id, sum(allocated) FILTER (WHERE type_expense = 'Прямые расходы') AS direct,
+           sum(allocated) FILTER (WHERE type_expense = 'Складские расходы') AS warehouse,
+           sum(allocated) FILTER (WHERE type_expense = 'Общие расходы') AS general
+    FROM costs GROUP BY transfer_id),
+carried AS (
+    SELECT l.transfer_id, count(*) AS goods, sum(""" + _USABLE + """) AS weight
+    FROM doc_link_goods_transfers l LEFT JOIN ref_goods g ON g.id = l.goods_id GROUP BY l.transfer_id)
+SELECT h.id AS transfer_id, h.date, h.route_id, h.transport_id, coalesce(direct, 0) AS direct, coalesce(warehouse, 0) AS warehouse,
+       coalesce(general, 0) AS general, coalesce(direct, 0) + coalesce(warehouse, 0) + coalesce(general, 0) AS total,
+       coalesce(c.goods, 0) AS goods, coalesce(c.weight, 0) AS weight
+FROM headers h LEFT JOIN sums s ON s.transfer_id = h.id LEFT JOIN carried c ON c.transfer_id = h.id"""
+
+# White space of every Unicode kind.
+_SPACES = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160) || chr(5760) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288) || " + " || ".join(
+    f"chr({code})" for code in range(8192, 8203)
+)
+
+MISSPELLED_LOADINGS_SQL = f"""
+WITH headers AS (SELECT * FROM doc_transfers QUALIFY row_number() OVER (PARTITION BY id ORDER BY date DESC) = 1),
+named AS (
+    SELECT h.id, h.date, h.type_transfer, co.name AS out_country, ci.name AS in_country,
+           lower(trim(h.type_transfer, {_SPACES})) AS kind, lower(trim(co.name, {_SPACES})) AS origin, lower(trim(ci.name, {_SPACES})) AS target
+    FROM headers h
+    JOIN ref_warehouses wo ON wo.id = h.out_warehouse_id JOIN ref_countries co ON co.id = wo.country_id
+    JOIN ref_warehouses wi ON wi.id = h.in_warehouse_id JOIN ref_countries ci ON ci.id = wi.country_id),
+chosen AS (
+    SELECT *, coalesce(type_transfer = 'Погрузка в машину' AND out_country = 'КИТАЙ' AND in_country <> 'КИТАЙ', false) AS exact,
+           coalesce(kind = 'погрузка в машину' AND origin = 'китай' AND target <> 'китай', false) AS plain
+    FROM named)
+SELECT c.id AS transfer_id, CAST(date_trunc('month', c.date) AS DATE) AS month,
+       CASE WHEN exact THEN 'wrongly_included' ELSE 'missed' END AS effect, type_transfer, out_country, in_country,
+       count(*) AS goods, CAST(sum(g.amount) AS DECIMAL(28,4)) AS value
+FROM chosen c JOIN doc_link_goods_transfers l ON l.transfer_id = c.id JOIN ref_goods g ON g.id = l.goods_id AND g.amount IS NOT NULL
+WHERE exact <> plain GROUP BY ALL"""
