@@ -19,6 +19,14 @@ def lower_ascii(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns of ``df`` (in any case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit hash of a text; with the document id it tells apart rows that share an id."""
     return F.xxhash64(text)
@@ -30,8 +38,9 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
 
 
 def _join_named(docs: DataFrame, named: DataFrame, how: str, doc_id: str, text: str) -> DataFrame:
-    ids = named.select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_key")).checkpoint()
-    same = docs[doc_id].eqNullSafe(F.col("_gone")) & (text_key(docs[text]) == F.col("_gone_key"))
+    own_id, own_key = unused(docs, "_named"), unused(docs, "_named_key")
+    ids = named.select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key)).checkpoint()
+    same = docs[doc_id].eqNullSafe(F.col(own_id)) & (text_key(docs[text]) == F.col(own_key))
     return docs.join(broadcast_if_small(ids), same, how)
 
 
@@ -48,5 +57,6 @@ def without_repeats(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id", tex
     repeated = ids.groupBy("doc_id", "text_key").count().where("count > 1").checkpoint()
     if repeated.isEmpty():
         return docs
-    again = _join_named(docs, repeated, "left_semi", doc_id, text).withColumn("__key", text_key(F.col(text)))
-    return without(docs, repeated, doc_id, text).unionByName(again.dropDuplicates([doc_id, "__key"]).drop("__key"))
+    key = unused(docs, "_key")
+    again = _join_named(docs, repeated, "left_semi", doc_id, text).withColumn(key, text_key(F.col(text)))
+    return without(docs, repeated, doc_id, text).unionByName(again.dropDuplicates([doc_id, key]).drop(key))

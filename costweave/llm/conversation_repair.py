@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from costweave.llm.batches import SLICE_BYTES
+from costweave.llm.batches import SLICE_BYTES, bound_batches
 
 #: Edits in the order that ties prefer, with their costs; a letter's digit is its place, from 1.
 COSTS = {"D": 2, "I": 5, "K": 0, "R": 1}
@@ -196,6 +196,7 @@ def _map_conversations(
         if held:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema)
 
+    bound_batches(ordered.sparkSession)
     return ordered.mapInArrow(run, StructType([id_field, *fields]))
 
 

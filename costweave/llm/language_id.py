@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from costweave.llm.batches import map_texts, slices
+from costweave.llm.columns import unused
 
 UNKNOWN = "und"
 SYMBOL_BITS = 7
@@ -144,7 +145,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     docs = docs.drop("lang_pred", "score")
     shared, fold = docs.sparkSession.sparkContext.broadcast(tuple(model)), fold_bytes()
     names = docs.columns
-    lettered = docs.withColumn("_lettered", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    letters = unused(docs, "_lettered")
+    lettered = docs.withColumn(letters, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
 
     def make():
@@ -152,7 +154,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = []
-            for body, has_letter in zip(batch.column(text).to_pylist(), batch.column("_lettered").to_pylist()):
+            for body, has_letter in zip(batch.column(text).to_pylist(), batch.column(letters).to_pylist()):
                 if not has_letter or not frozen.languages:
                     found.append((UNKNOWN, 0.0))
                     continue

@@ -16,14 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costweave.llm.columns import lower_ascii, text_key
+from costweave.llm.columns import lower_ascii, text_key, unused
 from costweave.session import ensure_checkpoint_dir
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _LAST = 2**63 - 1
 _HASH = ["_h1", "_h2"]
-#: Names that the bitmaps' columns have beside a document's own columns.
-_MARKS = ["__line_doc", "__line_text", "__line_keep", "__line_dropped"]
 
 
 def _lines(text: Column) -> Column:
@@ -83,24 +81,33 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     )
 
 
-def keep_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the kept lines in ``text``, plus ``n_lines`` (before) and ``n_dropped``.
+def keep_lines(
+    docs: DataFrame,
+    bitmaps: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    n_lines: str = "n_lines",
+    n_dropped: str = "n_dropped",
+) -> DataFrame:
+    """``docs`` with only the kept lines in ``text``, plus the columns ``n_lines`` (before) and ``n_dropped``.
 
-    A document that loses nothing keeps its text as it is, null included.
+    A document that loses nothing keeps its text as it is, null included. Columns that have the names of the two new ones
+    are replaced; other names can be given for these.
     """
-    marks = bitmaps.toDF(*_MARKS)
+    doc, key, keep, dropped = names = [unused(docs, f"_line_{name}") for name in ("doc", "text", "keep", "dropped")]
+    marks = bitmaps.toDF(*names)
     own = F.coalesce(docs[doc_id].cast("bigint"), F.lit(_LAST))
-    marked = docs.join(marks, (own == marks[_MARKS[0]]) & (text_key(docs[text]) == marks[_MARKS[1]]), "left")
+    marked = docs.join(marks, (own == marks[doc]) & (text_key(docs[text]) == marks[key]), "left")
     lines = _lines(F.col(text))
 
     def kept(line: Column, i: Column) -> Column:
-        word = F.coalesce(F.try_element_at(_MARKS[2], (i / 64).cast("int")), F.lit(-1).cast("bigint"))
+        word = F.coalesce(F.try_element_at(keep, (i / 64).cast("int")), F.lit(-1).cast("bigint"))
         return F.call_function("getbit", word, (i % 64).cast("int")) == 1
 
     return marked.withColumns(
         {
-            "n_lines": F.size(lines).cast("bigint"),
-            "n_dropped": F.coalesce(_MARKS[3], F.lit(0)).cast("bigint"),
-            text: F.when(F.col(_MARKS[2]).isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, kept), "\n")),
+            n_lines: F.size(lines).cast("bigint"),
+            n_dropped: F.coalesce(dropped, F.lit(0)).cast("bigint"),
+            text: F.when(F.col(keep).isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, kept), "\n")),
         }
-    ).drop(*_MARKS)
+    ).drop(*names)

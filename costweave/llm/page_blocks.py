@@ -12,8 +12,8 @@ BLOCK_TAGS = frozenset(
     form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
-#: Elements whose text is never page text.
-SILENT_TAGS = frozenset("script style title".split())
+#: Elements whose text browsers with scripts don't show as page text: code, and what stands in for scripts and frames.
+SILENT_TAGS = frozenset("iframe noframes noscript script style template title".split())
 #: Form controls are blocks of their own inside a paragraph; they end where another block starts, even if left open.
 CONTROL_TAGS = frozenset("button select textarea".split())
 #: An open element of this kind ends where one of its own kind starts, unless one of the containers is in between.

@@ -18,13 +18,12 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from costweave.llm.batches import map_texts, with_longs
+from costweave.llm.batches import kept_in_worker, map_texts, with_longs
 from costweave.llm.byte_alphabet import BYTE_LETTERS
 from costweave.llm.pretokens import Splitter
 
@@ -178,10 +177,9 @@ class TokenCounter(dict):
         return sum(map(self._section, sections)) + len(sections) - 1
 
 
-@lru_cache(maxsize=2)
 def shared_counter(tokenizer_json: str) -> TokenCounter:
     """One counter for all tasks that a Python worker runs, so that its states are compiled once per worker."""
-    return TokenCounter(tokenizer_json)
+    return kept_in_worker("states", tokenizer_json, TokenCounter)
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", out: str = "n_tokens") -> DataFrame:

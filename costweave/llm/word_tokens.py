@@ -9,11 +9,11 @@ the library's.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from costweave.llm.batches import kept_in_worker
 from costweave.llm.byte_alphabet import BYTE_LETTERS
 from costweave.llm.pretokens import Splitter, is_latin
 
@@ -53,7 +53,6 @@ class WordEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self._split(text.lower()))), dtype="<u4")
 
 
-@lru_cache(maxsize=2)
 def shared_encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs, so that words are encoded once per worker."""
-    return WordEncoder(tokenizer_json)
+    return kept_in_worker("words", tokenizer_json, WordEncoder)

@@ -59,3 +59,8 @@ def test_articles_of_unseen_pages(spark):
     ]
     found = article_text.extract_articles(spark.createDataFrame(pages, "page_id int, html string"), model)
     assert [r.text for r in found.orderBy("page_id").collect()] == ["T\nA & B c\nD", "", "", "", "If x is one\nA\nB\nC"]
+
+
+def test_what_browsers_hide_is_no_page_text():
+    page = "<p>One<noscript>Please enable JavaScript</noscript> two</p><template>row</template><iframe>no frames</iframe><p>three</p>"
+    assert [b.text for b in page_blocks(page)] == ["One two", "three"]
