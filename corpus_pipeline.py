@@ -10,22 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.llm import decontamination, line_dedup, quality_vote, queries, set_similarity
-from costweave.llm.columns import without, without_repeats
+from costweave.llm.columns import unused, without, without_repeats
 from costweave.session import scratch_path
 from costweave.sources.tables import read_table, table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose quality score, learned from the labelled ones, is below the limit."""
-    model = quality_vote.train(docs, queries.training_labels(spark, sf_dir))
-    scored = quality_vote.score_quality(docs, model, out="__quality")
-    return scored.where(F.col("__quality") >= queries.KEEP_SCORE).drop("__quality")
+    """Drop documents whose quality score, learned from the labelled ones, is below the limit.
+
+    A null text is scored like an empty one. Rows that repeat an id are scored each by its own text.
+    """
+    score = unused(docs, "_quality")
+    scored = quality_vote.score_quality(docs, quality_vote.train(docs, queries.training_labels(spark, sf_dir)), out=score)
+    return scored.where(F.col(score) >= queries.KEEP_SCORE).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has; a document stays even if no line of it does."""
-    kept = line_dedup.keep_lines(docs, line_dedup.keep_bitmaps(docs))
-    length = F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    """Drop lines that an earlier document has; a document stays even if no line of it does.
+
+    Null texts stay null. Rows that repeat an id keep each other's lines; rows without an id come last.
+    """
+    lines, dropped = unused(docs, "_lines"), unused(docs, "_dropped")
+    kept = line_dedup.keep_lines(docs, line_dedup.keep_bitmaps(docs), n_lines=lines, n_dropped=dropped)
+    length = F.when(F.col(dropped) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length.cast("bigint")).select(*docs.columns)
 
 
@@ -45,13 +52,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which at least a twentieth are benchmark passages."""
+    """Drop documents of which at least a twentieth are benchmark passages.
+
+    Null and wordless texts stay, and so does everything if the benchmark is empty.
+    """
     hits = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, hits.where(decontamination.is_contaminated()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into pieces and place them in training sequences."""
+    """Cut the documents' tokens into pieces and place them in training sequences; a null or empty text is one end mark."""
     return queries.pack_texts(docs)
 
 
