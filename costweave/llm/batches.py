@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Texts of about this many bytes are handled at a time, so that a task's memory doesn't depend on text lengths.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 #: What this Python worker keeps for its next tasks, and what the present task asked for.

@@ -17,16 +17,19 @@ from costweave.llm.batches import kept_in_worker
 from costweave.llm.byte_alphabet import BYTE_LETTERS
 from costweave.llm.pretokens import Splitter, is_latin
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
+#: Slots that remember which words have been met; most words never come again and aren't worth keeping.
+_SLOTS = 1 << 22
 #: The one Latin letter whose lower case is two characters.
 _DOTTED_I = "İ"
 
 
 class WordEncoder(dict):
-    """Encodes texts as the library does with ``add_special_tokens=False``; as a dict it remembers words' ids."""
+    """Encodes texts as the library does with ``add_special_tokens=False``; as a dict it remembers the ids of words that came twice."""
 
     def __init__(self, tokenizer_json: str) -> None:
         super().__init__()
+        self._met = bytearray(_SLOTS)
         spec = json.loads(tokenizer_json)
         self._library = Tokenizer.from_str(tokenizer_json)
         self._model = self._library.model
@@ -38,10 +41,15 @@ class WordEncoder(dict):
         self._special = [t["content"] for t in spec["added_tokens"]]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > MAX_WORDS:
-            self.clear()
         letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = self[word] = np.array([t.id for t in self._model.tokenize(letters)], dtype="<u4").tobytes()
+        ids = np.array([t.id for t in self._model.tokenize(letters)], dtype="<u4").tobytes()
+        slot = hash(word) % _SLOTS
+        if self._met[slot]:
+            self[word] = ids
+            if len(self) > MAX_WORDS:
+                self.clear()
+                self._met = bytearray(_SLOTS)
+        self._met[slot] = 1
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
