@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -35,6 +36,27 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
 
 
+def free_memory() -> None:
+    """Give memory that this Python worker no longer uses back to the system; idle workers would hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def map_batches(
+    df: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``df.mapInArrow`` with batches of bounded size, after which each task frees its memory."""
+
+    def run_and_free(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        free_memory()
+
+    bound_batches(df.sparkSession)
+    return df.mapInArrow(run_and_free, schema)
+
+
 def with_longs(df: DataFrame, *names: str) -> StructType:
     """The schema of ``df`` and further 64-bit integer columns."""
     return StructType([*df.schema.fields, *(StructField(n, LongType()) for n in names)])
@@ -69,5 +91,4 @@ def map_texts(
                 if out is not None:
                     yield out
 
-    bound_batches(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)

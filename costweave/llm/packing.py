@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costweave.llm.batches import map_texts, with_longs
+from costweave.llm.batches import map_batches, map_texts, with_longs
 from costweave.llm.word_tokens import shared_encoder
 from costweave.session import ensure_checkpoint_dir
 
@@ -101,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, length: str = "length") -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks)], names=[*batch.schema.names, "_rank"])
 
     tagged = pieces.withColumn("_part", F.spark_partition_id())
-    ranked = tagged.mapInArrow(rank, with_longs(tagged, "_rank")).checkpoint()
+    ranked = map_batches(tagged, rank, with_longs(tagged, "_rank")).checkpoint()
     counts = ranked.groupBy("_part", length).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(length).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", length, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -129,7 +129,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, length: str = "length") -> Dat
             )
 
     placed = ranked.join(offsets, ["_part", length])
-    return placed.mapInArrow(assign, with_longs(pieces, "sequence_id", "offset"))
+    return map_batches(placed, assign, with_longs(pieces, "sequence_id", "offset"))
 
 
 def token_pieces(

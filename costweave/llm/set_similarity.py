@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costweave.llm.batches import map_texts
+from costweave.llm.batches import map_batches, map_texts
 from costweave.llm.columns import broadcast_if_small, text_key
 from costweave.llm.components import connected_components
 from costweave.llm.hashing import PieceHasher, mix
@@ -201,7 +201,7 @@ def shared_buckets(docs: DataFrame, text: str, size: int, percent: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["bucket", "node"])
 
     found = map_texts(docs.select(F.col(text).alias("text")), "text", make, "bucket bigint, node bigint")
-    return found.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(shared, found.schema)
+    return map_batches(found.repartition("bucket").sortWithinPartitions("bucket", "node"), shared, found.schema)
 
 
 def token_sets(docs: DataFrame, doc_id: str, text: str, size: int, table: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -246,7 +246,8 @@ def bound_with_leaders(pairs: DataFrame, marks: DataFrame, percent: int) -> Data
     leaders = marks.select(
         F.col("node").alias("leader"), F.col("parity").alias("_parity"), F.col("n_shingles").alias("_n_shingles")
     )
-    return pairs.join(marks, "node").join(leaders, "leader").mapInArrow(bound, "node bigint, leader bigint, near boolean")
+    both = pairs.join(marks, "node").join(leaders, "leader")
+    return map_batches(both, bound, "node bigint, leader bigint, near boolean")
 
 
 def compare_with_leaders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -263,7 +264,8 @@ def compare_with_leaders(pairs: DataFrame, sets: DataFrame, percent: int) -> Dat
             )
 
     leaders = sets.select(F.col("node").alias("leader"), F.col("tokens").alias("_tokens"))
-    return pairs.join(sets, "node").join(leaders, "leader").mapInArrow(compare, "node bigint, leader bigint, linked boolean")
+    both = pairs.join(sets, "node").join(leaders, "leader")
+    return map_batches(both, compare, "node bigint, leader bigint, linked boolean")
 
 
 def searches(compared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
