@@ -1,4 +1,10 @@
-"""Held-out accuracy of the trained models, and their defined cases."""
+"""Held-out accuracy of the trained models, plain versions of their scores, and their defined cases."""
+
+import math
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
 
 from costweave.llm import article_text, language_id, queries, quality_vote
 from costweave.llm.labelled_pages import labelled_pages
@@ -29,6 +35,61 @@ def test_language_with_one_short_text_is_learned(spark, make_docs):
     assert [r.lang_pred for r in found] == ["en", "fr"]
 
 
+def plain_code_length(learned, text):
+    """Bits of a text under frozen counts: an unseen symbol costs an escape and is looked up in the next shorter context."""
+    fold = language_id.fold_bytes()
+
+    def symbols(body):
+        return [0, 0, 0, *(int(fold[b]) for b in body.encode())]
+
+    after = defaultdict(Counter)
+    for body in learned:
+        row = symbols(body)
+        for i in range(3, len(row)):
+            for order in range(4):
+                after[tuple(row[i - order : i])][row[i]] += 1
+    row, bits = symbols(text), 0.0
+    for i in range(3, len(row)):
+        for order in (3, 2, 1, 0):
+            seen = after.get(tuple(row[i - order : i]))
+            if seen is None:
+                continue
+            total = seen.total() + len(seen)
+            if row[i] in seen:
+                bits += math.log2(total / seen[row[i]])
+                break
+            bits += math.log2(total / len(seen))
+        else:
+            bits += math.log2(language_id.SYMBOLS)
+    return bits
+
+
+def test_code_lengths_equal_a_plain_calculation(spark):
+    learned = {"de": ["der Hund und die Katze", "das schöne Haus"], "en": ["the dog and the cat"], "ru": ["собака и кошка"]}
+    rows = [(lang, text) for lang, texts in learned.items() for text in texts]
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"))
+    for text in ["the cat", "die Katze ist schön", "кошка", "x", "日本 12!"]:
+        bits = model.bits(language_id.fold_bytes()[np.frombuffer(text.encode(), np.uint8)])
+        assert bits.tolist() == pytest.approx([plain_code_length(learned[lang], text) for lang in model.languages], rel=1e-5)
+
+
+def test_votes_equal_a_plain_nearest_neighbour_search():
+    rng = np.random.default_rng(4)
+    terms, labels = rng.random((60, 40), np.float32), rng.integers(0, 2, 60).astype(np.float32)
+    model = quality_vote.fit(terms, labels, axes=8)
+    asked = rng.random((20, 40), np.float32)
+    expected = []
+    for row in asked:
+        place = (row * model.weights) @ model.axes
+        near = []
+        for other, label in zip(model.vectors, labels):
+            cosine = float(place @ other) / math.sqrt(float(place @ place) * float(other @ other))
+            near.append((max(cosine, 1e-6) ** 8, label))
+        best = sorted(near, reverse=True)[:15]
+        expected.append(sum(w * label for w, label in best) / sum(w for w, _ in best))
+    assert quality_vote.vote(model, asked).tolist() == pytest.approx(expected, rel=1e-3)
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = queries.document_quality(spark, f"{data_dir}/sf0.1").join(labels, "doc_id").where("held_out").collect()
