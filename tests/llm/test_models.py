@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -122,6 +123,21 @@ def test_articles_of_unseen_pages(spark):
     assert [r.text for r in found.orderBy("page_id").collect()] == ["T\nA & B c\nD", "", "", "", "If x is one\nA\nB\nC"]
 
 
+def test_article_blocks_are_the_best_of_all_labellings():
+    rng = np.random.default_rng(6)
+    blocks = page_blocks("<nav><a>Home</a></nav><article><h1>T</h1><p>Some words<p>more</article><p>© x<footer>End</footer>")
+    names = sorted({f for b in blocks for f in (*b.around, *article_text.text_features(b))})
+    for _ in range(50):
+        model = article_text.ChainModel(dict(zip(names, rng.normal(size=len(names)).tolist())), rng.normal(size=(2, 2)))
+
+        def total(labels):
+            own = [sum(model.weights[f] for f in (*b.around, *article_text.text_features(b))) for b in blocks]
+            return sum(o for o, y in zip(own, labels) if y) + sum(model.links[pair] for pair in zip(labels, labels[1:]))
+
+        best = max(product((0, 1), repeat=len(blocks)), key=total)
+        assert article_text.article_blocks(blocks, model, {}) == [b for b, y in zip(blocks, best) if y]
+
+
 def test_what_browsers_hide_is_no_page_text():
     page = "<p>One<noscript>Please enable JavaScript</noscript> two</p><template>row</template><iframe>no frames</iframe><p>three</p>"
     assert [b.text for b in page_blocks(page)] == ["One two", "three"]

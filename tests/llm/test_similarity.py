@@ -107,3 +107,15 @@ def test_texts_repeating_a_passage_stay_alike_when_edited():
 def test_edit_distance_of_known_pairs():
     pairs = {("", ""): 0, ("", "abc"): 3, ("kitten", "sitting"): 3, ("flaw", "lawn"): 2, ("abc", "abc"): 0}
     assert {p: fuzzy_fingerprints.edit_distance(*p) for p in pairs} == pairs
+
+
+def test_edit_distance_equals_the_full_table():
+    rng = random.Random(2)
+    for _ in range(200):
+        a, b = ("".join(rng.choices("abc", k=rng.randint(0, 90))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert fuzzy_fingerprints.edit_distance(a, b) == row[-1]

@@ -1,6 +1,7 @@
 """Token counts, token files and packing against the tokenizers library."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -65,6 +66,22 @@ def test_plan_uses_every_piece_once():
         assert not any(left.values())
 
 
+def test_windows_are_filled_as_well_as_any_choice_of_pieces():
+    rng = random.Random(9)
+    for _ in range(200):
+        capacity = rng.choice([16, 20, 32])
+        counts = {rng.randint(1, capacity): rng.randint(1, 3) for _ in range(rng.randint(1, 5))}
+        longest = max(counts)
+        totals = {sum(n * length for n, length in zip(used, counts)) for used in product(*(
+            range(length == longest, n + 1) for length, n in counts.items()
+        ))}
+        used = packing.fill_window(counts, capacity)
+        assert used[longest] >= 1 and all(n <= counts[length] for length, n in used.items())
+        got = sum(length * n for length, n in used.items())
+        assert got <= capacity
+        assert packing.padding(got, capacity) == min(packing.padding(t, capacity) for t in totals if t <= capacity)
+
+
 def test_pieces_lie_side_by_side(spark, make_docs, tokenizer_dir):
     source = Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8")
     docs = make_docs([None, "", "some words " * 300, *["same length"] * 50, *texts(6, 60)])
