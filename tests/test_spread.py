@@ -26,3 +26,22 @@ def test_merged_rows_are_the_sums_of_their_parts(spark):
     )
     sums = dict(pairs.groupBy("line").agg(F.sum("allocated")).collect())
     assert sums == {name: Decimal(amount) for name, amount in amounts}
+
+
+def test_sums_equal_those_of_the_pairs_and_only_sums_are_shuffled(spark):
+    """Amounts of ordinary size and ones beyond 64 bits, in a pool of several blocks."""
+    lines = spark.createDataFrame(
+        [("a", "x", Decimal("100.05")), ("b", "x", Decimal("-7.77")), ("c", "y", Decimal("99999999999999.9999"))],
+        "line string, kind string, amount decimal(18,4)",
+    ).select("*", F.lit(1).alias("pool"))
+    pool = spark.range(9000).select(
+        F.lit(1).alias("pool"), "id", (F.col("id") % 7).alias("item"), (F.col("id") % 11 + 1).cast("decimal(18,4)").alias("weight")
+    )
+    lines = lines.withColumn("total", F.lit(Decimal("53992.0000")).cast("decimal(38,4)"))
+    pairs = spread(lines, pool, ["pool"], [F.col("id")])
+    by = ["kind", "item"]
+    wanted = pairs.groupBy(*by).agg(F.sum("allocated").cast("decimal(28,4)"), F.count(F.lit(1)))
+    sums = spread(lines, pool, ["pool"], [F.col("id")], total_by=by).select(*by, "allocated", "pool_rows")
+    assert sorted(sums.collect()) == sorted(wanted.collect())
+    plan = sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")].split("partial_sum(__sum")[-1]
