@@ -138,3 +138,19 @@ def test_text_after_the_array_is_malformed(spark):
     assert {r.file_name: r.status == "ok" for r in load_report_of(v.summary()).collect()} == {
         "a": True, "b": False, "c": False, "d": True, "e": False,
     }
+
+
+def test_rows_of_many_tables_are_routed_in_as_many_jobs_as_those_of_one(spark):
+    """The bodies are made up: one packet with one row for each table."""
+
+    def jobs(count: int) -> int:
+        body = _body(*[(spec.entity, [{"id": "1"}]) for spec in PRESET.specs[:count]])
+        requests = spark.createDataFrame([("a.json", body)], "file_name string, body string")
+        checks = Validation(requests)
+        group = f"routing-{count}"
+        spark.sparkContext.setJobGroup(group, "routing")
+        assert len(checks.routed) == count
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(4) == jobs(1) > 0
