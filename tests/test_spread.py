@@ -2,6 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from costweave.operators import allocation
 from costweave.operators.allocation import BLOCK_ROWS, spread
 
 
@@ -45,3 +46,19 @@ def test_sums_equal_those_of_the_pairs_and_only_sums_are_shuffled(spark):
     assert sorted(sums.collect()) == sorted(wanted.collect())
     plan = sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")].split("partial_sum(__sum")[-1]
+
+
+def test_many_pairs_are_shared_out_over_many_tasks(spark, monkeypatch):
+    """One pool of ten blocks: few rows come in, yet their pairs don't end up in a few tasks."""
+    monkeypatch.setattr(allocation, "PAIRS_PER_TASK", 2 * BLOCK_ROWS)
+    pool = spark.range(10 * BLOCK_ROWS).select(F.lit(1).alias("pool"), "id", F.lit(Decimal(1)).cast("decimal(18,4)").alias("weight"))
+    lines = spark.range(20).select(
+        F.lit(1).alias("pool"), F.col("id").alias("line"), F.lit(Decimal("99.99")).cast("decimal(18,4)").alias("amount"),
+        F.lit(Decimal(10 * BLOCK_ROWS)).cast("decimal(38,4)").alias("total"),
+    )
+    pairs = spread(lines, pool, ["pool"], [F.col("id")])
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in per_task) == 200 * BLOCK_ROWS
+    assert len(per_task) >= 5
+    sums = dict(pairs.groupBy("line").agg(F.sum("allocated")).collect())
+    assert sums == {line: Decimal("99.9900") for line in range(20)}
