@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from costweave.operators import allocation
 from costweave.operators.allocation import BLOCK_ROWS, spread
+from costweave.plans.mart_queries import drift
 
 
 def test_merged_rows_are_the_sums_of_their_parts(spark):
@@ -62,3 +63,15 @@ def test_many_pairs_are_shared_out_over_many_tasks(spark, monkeypatch):
     assert len(per_task) >= 5
     sums = dict(pairs.groupBy("line").agg(F.sum("allocated")).collect())
     assert sums == {line: Decimal("99.9900") for line in range(20)}
+
+
+def test_marts_are_compared_after_a_shuffle_by_goods_alone(spark):
+    mart = spark.range(100).selectExpr(
+        "'t' AS type_expense", "'r' AS registrar_id", "string(id) AS goods_id", "'c' AS cost_category_id",
+        "string(null) AS department_id", "timestamp_ntz'2024-05-02 00:00:00' AS date", "CAST(id AS decimal(18,4)) AS amount",
+    )
+    found = drift(mart.where("goods_id != '7'"), mart.where("goods_id != '8'"))
+    assert [tuple(r)[2:5] for r in found.collect()] == [(1, 1, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line and "goods_id" in line]
+    assert len(shuffled) == 1 and "registrar_id" not in shuffled[0]
