@@ -1,13 +1,15 @@
 """Jobs that write a store: first load from a folder, scope replacement, queue drain."""
 
+import datetime as dt
 import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from costweave.operators.maintenance import latest_per_scope
 from costweave.plans import ingest_jobs
-from costweave.plans.ingest import table_counts
+from costweave.plans.ingest import ingest, table_counts
 from costweave.plans.ingest_jobs import tombstone_delete
 from costweave.plans.load_jobs import drain_queue, load_folder, replace_scopes_in_store
 from costweave.plans.registry import PRESET, TOMBSTONE_ENTITY
@@ -95,3 +97,25 @@ def test_ingest_writes_the_tables_it_counts(spark, tiny, monkeypatch):
     assert got == {r.table_name: r.row_count for r in table_counts(outcome.tables).collect()}
     assert got == {name: df.count() for name, df in read_store(spark, f"{work}/store").items()}
     assert spark.read.parquet(f"{work}/load_report").count() == ingest_jobs.change_requests(spark, tiny).count()
+
+
+def test_rows_of_a_batch_are_worked_out_once_and_never_broadcast(spark):
+    """The change file is made up for the test."""
+    links = [_packet(LINKS, [{"СсылкаДокумента": TR, "Товар": g} for g in G])]
+    requests = spark.createDataFrame([("1.json", json.dumps(links))], "file_name string, body string")
+    stored = spark.createDataFrame([(TR, G[0])], "transfer_id string, goods_id string")
+    plans = []
+
+    def look(table, rows, batch, deletions):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    name = "doc_link_goods_transfers"
+    outcome = ingest(requests, {name: stored}, dt.datetime(2024, 1, 1), narrow=look)
+    assert outcome.tables[name].count() == len(G)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+    rows = spark.range(100).selectExpr("id % 7 AS scope", "id AS packet")
+    last = latest_per_scope(rows, ["scope"], ["packet"])
+    assert sorted(r.packet for r in last.collect()) == list(range(93, 100))
+    assert "Broadcast" not in last._jdf.queryExecution().executedPlan().toString()
