@@ -22,7 +22,7 @@ from costweave.operators.maintenance import (
 from costweave.plans.ingest import IngestOutcome, ingest, table_counts
 from costweave.plans.registry import PRESET, Registry
 from costweave.plans.store_jobs import TouchedPartitions
-from costweave.session import scratch_path
+from costweave.session import ensure_checkpoint_dir, scratch_path
 from costweave.sources.store import StoreChange, init_store, partition_column, read_store
 from costweave.sources.requests import read_change_files
 from costweave.sources.tables import read_table
@@ -45,7 +45,9 @@ def load_folder(spark: SparkSession, folder: str, store: str, log: str, registry
     Files that cannot be read are skipped and listed in the table ``log`` with their ``reason``: ``not_utf8``, or
     ``malformed`` for a body that isn't a JSON list. The others load, whatever their packets hold.
     """
-    requests = read_change_files(spark, folder)
+    ensure_checkpoint_dir(spark)
+    # Many small files are slow to open, so each is opened once.
+    requests = read_change_files(spark, folder).checkpoint(eager=True)
     stamp = requests.agg(F.max("received_at")).first()[0] or dt.datetime.now(dt.timezone.utc)
     outcome = first_load(requests.where(F.col("body").isNotNull()), store, stamp, registry)
     not_utf8 = requests.where(F.col("body").isNull()).select("file_name", F.lit("not_utf8").alias("reason"))

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from costweave.operators.maintenance import latest_per_scope
-from costweave.plans import ingest_jobs
+from costweave.plans import ingest_jobs, load_jobs
 from costweave.plans.ingest import ingest, table_counts
 from costweave.plans.ingest_jobs import tombstone_delete
 from costweave.plans.load_jobs import drain_queue, load_folder, replace_scopes_in_store
@@ -119,3 +119,21 @@ def test_rows_of_a_batch_are_worked_out_once_and_never_broadcast(spark):
     last = latest_per_scope(rows, ["scope"], ["packet"])
     assert sorted(r.packet for r in last.collect()) == list(range(93, 100))
     assert "Broadcast" not in last._jdf.queryExecution().executedPlan().toString()
+
+
+def test_change_files_are_read_once(spark, tmp_path, monkeypatch):
+    """A made-up file that isn't valid UTF-8 is skipped and listed, even if it is put right during the load."""
+    bad = tmp_path / "landing" / "1.json"
+    bad.parent.mkdir()
+    bad.write_bytes(b"\xff\xfe")
+    (bad.parent / "2.json").write_text("[]")
+    first_load = load_jobs.first_load
+
+    def load(*args):
+        outcome = first_load(*args)
+        bad.write_bytes(b"[]")
+        return outcome
+
+    monkeypatch.setattr(load_jobs, "first_load", load)
+    load_folder(spark, str(bad.parent), str(tmp_path / "store"), str(tmp_path / "log"))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "log")).collect()] == [("1.json", "not_utf8")]
